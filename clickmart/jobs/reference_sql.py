@@ -1,0 +1,221 @@
+"""Plain SQL statements of what the core and purchase jobs compute.
+
+They are written for DuckDB over the delivered tables registered as views
+under their own names, and serve as an independent statement of each job's
+result: the purchase match, for example, is a join with ``min`` here rather
+than the running window the Spark job uses.  The building blocks are common
+table expressions that the per-job statements compose.
+"""
+
+from __future__ import annotations
+
+# Raw tables with NULLs read as type defaults.
+RAW_DEFAULTS_CTES = """
+b AS (
+  SELECT coalesce(event_id, '') AS event_id,
+         coalesce(event_timestamp, TIMESTAMP '1970-01-01 00:00:00') AS event_timestamp,
+         coalesce(event_type, '') AS event_type,
+         coalesce(click_id, '') AS click_id,
+         coalesce(browser_name, '') AS browser_name,
+         coalesce(browser_user_agent, '') AS browser_user_agent,
+         coalesce(browser_language, '') AS browser_language,
+         coalesce(file_key_date, TIMESTAMP '1970-01-01 00:00:00') AS file_key_date
+  FROM raw_browser_events
+),
+l AS (
+  SELECT coalesce(event_id, '') AS event_id,
+         coalesce(page_url, '') AS page_url,
+         coalesce(page_url_path, '') AS page_url_path,
+         coalesce(referer_url, '') AS referer_url,
+         coalesce(referer_medium, '') AS referer_medium,
+         coalesce(utm_medium, '') AS utm_medium,
+         coalesce(utm_source, '') AS utm_source,
+         coalesce(utm_content, '') AS utm_content,
+         coalesce(utm_campaign, '') AS utm_campaign,
+         coalesce(file_key_date, TIMESTAMP '1970-01-01 00:00:00') AS file_key_date
+  FROM raw_location_events
+),
+g_raw AS (
+  SELECT coalesce(click_id, '') AS click_id,
+         coalesce(geo_country, '') AS geo_country,
+         coalesce(geo_timezone, '') AS geo_timezone,
+         coalesce(geo_region_name, '') AS geo_region_name,
+         coalesce(ip_address, '0.0.0.0') AS ip_address,
+         coalesce(geo_latitude, 0.0) AS geo_latitude,
+         coalesce(geo_longitude, 0.0) AS geo_longitude,
+         coalesce(file_key_date, TIMESTAMP '1970-01-01 00:00:00') AS file_key_date
+  FROM raw_geo_events
+),
+d_raw AS (
+  SELECT coalesce(click_id, '') AS click_id,
+         coalesce(os, '') AS os,
+         coalesce(os_name, '') AS os_name,
+         coalesce(os_timezone, '') AS os_timezone,
+         coalesce(device_type, '') AS device_type,
+         coalesce(device_is_mobile, 0) AS device_is_mobile,
+         coalesce(user_custom_id, '') AS user_custom_id,
+         coalesce(user_domain_id, '') AS user_domain_id,
+         coalesce(file_key_date, TIMESTAMP '1970-01-01 00:00:00') AS file_key_date
+  FROM raw_device_events
+),
+g AS (
+  SELECT click_id, geo_country, geo_timezone, geo_region_name, ip_address,
+         geo_latitude, geo_longitude, min(file_key_date) AS first_seen
+  FROM g_raw GROUP BY ALL
+),
+d AS (
+  SELECT click_id, os, os_name, os_timezone, device_type, device_is_mobile,
+         user_custom_id, user_domain_id, min(file_key_date) AS first_seen
+  FROM d_raw GROUP BY ALL
+)"""
+
+_CORE_SELECT = """
+  SELECT b.event_id, b.event_timestamp, b.event_type, b.click_id, b.browser_name,
+         b.browser_user_agent, b.browser_language,
+         coalesce(l.page_url, '') AS page_url,
+         coalesce(l.page_url_path, '') AS page_url_path,
+         coalesce(l.referer_url, '') AS referer_url,
+         coalesce(l.referer_medium, '') AS referer_medium,
+         coalesce(l.utm_medium, '') AS utm_medium,
+         coalesce(l.utm_source, '') AS utm_source,
+         coalesce(l.utm_content, '') AS utm_content,
+         coalesce(l.utm_campaign, '') AS utm_campaign,
+         coalesce(g.geo_country, '') AS geo_country,
+         coalesce(g.geo_timezone, '') AS geo_timezone,
+         coalesce(g.geo_region_name, '') AS geo_region_name,
+         coalesce(g.ip_address, '0.0.0.0') AS ip_address,
+         coalesce(g.geo_latitude, 0.0) AS geo_latitude,
+         coalesce(g.geo_longitude, 0.0) AS geo_longitude,
+         coalesce(d.os, '') AS os,
+         coalesce(d.os_name, '') AS os_name,
+         coalesce(d.os_timezone, '') AS os_timezone,
+         coalesce(d.device_type, '') AS device_type,
+         coalesce(d.device_is_mobile, 0) AS device_is_mobile,
+         coalesce(d.user_custom_id, '') AS user_custom_id,
+         coalesce(d.user_domain_id, '') AS user_domain_id,
+         b.file_key_date
+  FROM b"""
+
+# Core rows matching side rows of any load hour.
+CORE_CTE = f"""core AS ({_CORE_SELECT}
+  LEFT JOIN l ON l.event_id = b.event_id
+  LEFT JOIN g ON g.click_id = b.click_id
+  LEFT JOIN d ON d.click_id = b.click_id
+)"""
+
+# Core rows as built at load time: side rows loaded by the browser row's hour.
+CORE_INCREMENTAL_CTE = f"""core AS ({_CORE_SELECT}
+  LEFT JOIN l ON l.event_id = b.event_id AND l.file_key_date <= b.file_key_date
+  LEFT JOIN g ON g.click_id = b.click_id AND g.first_seen <= b.file_key_date
+  LEFT JOIN d ON d.click_id = b.click_id AND d.first_seen <= b.file_key_date
+)"""
+
+_SESSION_WINDOW = """WINDOW w AS (PARTITION BY click_id ORDER BY event_timestamp, event_id,
+    event_type, browser_name, browser_user_agent, browser_language, page_url,
+    page_url_path, referer_url, referer_medium, utm_medium, utm_source, utm_content,
+    utm_campaign, geo_country, geo_timezone, geo_region_name, ip_address, geo_latitude,
+    geo_longitude, os, os_name, os_timezone, device_type, device_is_mobile,
+    user_custom_id, user_domain_id, file_key_date)"""
+
+
+def page_type_sql(col: str) -> str:
+    return (
+        f"CASE WHEN lower({col}) LIKE '/product_%' THEN 'product' "
+        f"ELSE substr(lower({col}), 2) END"
+    )
+
+
+# Purchase detection steps over `core`.
+PURCHASE_STEP_CTES = f"""
+converting AS (
+  SELECT * FROM core
+  WHERE click_id IN (SELECT click_id FROM core WHERE page_url_path = '/confirmation')
+),
+next_page AS (
+  SELECT *, lead(page_url_path, 1, '') OVER w AS next_step FROM converting
+  {_SESSION_WINDOW}
+),
+classified AS (
+  SELECT *, {page_type_sql('page_url_path')} AS cur_type,
+            {page_type_sql('next_step')} AS next_type
+  FROM next_page
+),
+funnel AS (
+  SELECT * FROM classified
+  WHERE (lower(page_url_path) LIKE '/product_%' AND next_step = '/cart')
+     OR (lower(page_url_path) = '/cart' AND next_step = '/payment')
+     OR (lower(page_url_path) = '/payment' AND next_step = '/confirmation')
+     OR lower(page_url_path) = '/confirmation'
+),
+next_funnel AS (
+  SELECT *, lead(next_type, 1, '') OVER w AS next_type_in_filt FROM funnel
+  {_SESSION_WINDOW}
+),
+kept AS (
+  SELECT * FROM next_funnel
+  WHERE NOT (cur_type = 'cart' AND next_type = 'payment'
+             AND next_type_in_filt IN ('payment', 'cart'))
+),
+second AS (
+  SELECT *, lead(next_type, 2, '') OVER w AS next_type_in_filt_2 FROM kept
+  {_SESSION_WINDOW}
+),
+flagged AS (
+  SELECT * FROM (
+    SELECT *, CASE
+      WHEN cur_type = 'product' AND next_type = 'cart' AND next_type_in_filt = 'payment'
+           AND next_type_in_filt_2 = 'confirmation' THEN 1
+      WHEN cur_type = 'product' AND next_type = 'cart' AND next_type_in_filt <> ''
+           AND next_type_in_filt_2 <> '' THEN 2
+      ELSE 0 END AS fl_buy,
+      row_number() OVER () AS row_ref
+    FROM second
+  ) WHERE fl_buy > 0 OR cur_type = 'confirmation'
+),
+confirmations AS (
+  SELECT click_id, event_timestamp AS confirmation_time FROM flagged
+  WHERE cur_type = 'confirmation'
+),
+matched AS (
+  SELECT f.row_ref, any_value(f.event_id) AS event_id, f.click_id,
+         any_value(f.event_timestamp) AS event_timestamp,
+         any_value(f.page_url_path) AS page_url_path, any_value(f.fl_buy) AS fl_buy,
+         any_value(f.page_url) AS page_url, any_value(f.device_type) AS device_type,
+         any_value(f.device_is_mobile) AS device_is_mobile,
+         any_value(f.browser_name) AS browser_name, any_value(f.utm_medium) AS utm_medium,
+         any_value(f.utm_source) AS utm_source, any_value(f.utm_content) AS utm_content,
+         any_value(f.utm_campaign) AS utm_campaign,
+         any_value(f.user_custom_id) AS user_custom_id,
+         min(c.confirmation_time) AS confirmation_time
+  FROM flagged f
+  JOIN confirmations c ON c.click_id = f.click_id AND c.confirmation_time > f.event_timestamp
+  WHERE f.cur_type = 'product'
+  GROUP BY f.row_ref, f.click_id
+),
+purchases AS (
+  SELECT click_id, min(confirmation_time) AS confirmation_time, page_url, event_timestamp,
+         device_type, device_is_mobile, browser_name, utm_medium, utm_source,
+         utm_content, utm_campaign, user_custom_id
+  FROM matched
+  GROUP BY click_id, page_url, event_timestamp, device_type, device_is_mobile,
+           browser_name, utm_medium, utm_source, utm_content, utm_campaign, user_custom_id
+)"""
+
+
+def with_ctes(*ctes: str, select: str) -> str:
+    return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n" + select
+
+
+CORE_EVENTS_SQL = with_ctes(RAW_DEFAULTS_CTES, CORE_CTE, select="SELECT * FROM core")
+CORE_EVENTS_INCREMENTAL_SQL = with_ctes(
+    RAW_DEFAULTS_CTES, CORE_INCREMENTAL_CTE, select="SELECT * FROM core"
+)
+
+
+def purchase_sql(select: str, ctes: tuple[str, ...] = ()) -> str:
+    """A statement over the purchase steps of core rows (``purchases`` and the
+    intermediate steps are available as named tables)."""
+    return with_ctes(RAW_DEFAULTS_CTES, CORE_CTE, PURCHASE_STEP_CTES, *ctes, select=select)
+
+
+PURCHASES_SQL = purchase_sql("SELECT * FROM purchases")

@@ -219,3 +219,243 @@ def purchase_sql(select: str, ctes: tuple[str, ...] = ()) -> str:
 
 
 PURCHASES_SQL = purchase_sql("SELECT * FROM purchases")
+
+_ORDERS = "count(DISTINCT (click_id, confirmation_time))"
+_BUYERS = "count(DISTINCT CASE WHEN user_custom_id <> '' THEN user_custom_id END)"
+
+# Step tables of purchase detection, with their published columns.
+CONVERTING_SESSIONS_SQL = purchase_sql("SELECT * FROM converting")
+NEXT_PAGE_SQL = purchase_sql(
+    "SELECT event_id, click_id, event_timestamp, page_url_path, next_step FROM next_page"
+)
+_CLASSIFIED = "event_id, click_id, event_timestamp, page_url_path, next_step, cur_type, next_type"
+CLASSIFY_PAGES_SQL = purchase_sql(f"SELECT {_CLASSIFIED} FROM classified")
+FUNNEL_STEPS_SQL = purchase_sql(f"SELECT {_CLASSIFIED} FROM funnel")
+NEXT_FUNNEL_STEP_SQL = purchase_sql(f"SELECT {_CLASSIFIED}, next_type_in_filt FROM next_funnel")
+DROP_ABANDONED_CHECKOUTS_SQL = purchase_sql(f"SELECT {_CLASSIFIED}, next_type_in_filt FROM kept")
+SECOND_FUNNEL_STEP_SQL = purchase_sql(
+    f"SELECT {_CLASSIFIED}, next_type_in_filt, next_type_in_filt_2 FROM second"
+)
+FLAG_PURCHASES_SQL = purchase_sql(
+    "SELECT event_id, click_id, event_timestamp, page_url_path, cur_type, next_type,"
+    " next_type_in_filt, next_type_in_filt_2, fl_buy FROM flagged"
+)
+CONFIRMATION_TIMES_SQL = purchase_sql("SELECT click_id, confirmation_time FROM confirmations")
+MATCH_NEXT_CONFIRMATION_SQL = purchase_sql(
+    "SELECT event_id, click_id, event_timestamp, page_url_path, fl_buy, confirmation_time"
+    " FROM matched"
+)
+PURCHASES_BY_PRODUCT_SQL = purchase_sql(
+    "SELECT click_id, min(confirmation_time) AS confirmation_time, page_url, device_type,"
+    " device_is_mobile, browser_name, utm_medium, utm_source, utm_content, utm_campaign,"
+    " user_custom_id FROM purchases GROUP BY ALL"
+)
+
+# Dashboard datasets.
+FILTER_PURCHASES_SQL = purchase_sql(
+    "SELECT * FROM purchases WHERE confirmation_time >= TIMESTAMP '2026-03-08 00:00:00'"
+    " AND confirmation_time < TIMESTAMP '2026-03-22 00:00:00'"
+    " AND browser_name IN ('Chrome', 'Safari') AND device_type = 'Mobile'"
+    " AND utm_source IN ('searchly', 'friendbook')"
+)
+DASHBOARD_FILTERED_REPORT_SQL = purchase_sql(
+    f"SELECT utm_source, count(*) AS items, {_ORDERS} AS orders, {_BUYERS} AS buyers"
+    " FROM purchases WHERE confirmation_time >= TIMESTAMP '2026-03-08 00:00:00'"
+    " AND confirmation_time < TIMESTAMP '2026-03-22 00:00:00'"
+    " AND browser_name IN ('Chrome', 'Safari') AND device_type = 'Mobile'"
+    " AND utm_source IN ('searchly', 'friendbook') GROUP BY utm_source"
+)
+KPI_SUMMARY_SQL = purchase_sql(
+    f"SELECT count(*) AS items, {_ORDERS} AS orders, {_BUYERS} AS buyers,"
+    " count(DISTINCT click_id) AS sessions,"
+    f" CASE WHEN {_ORDERS} = 0 THEN NULL ELSE count(*) / {_ORDERS} END AS items_per_order"
+    " FROM purchases"
+)
+SALES_BY_HOUR_SQL = purchase_sql(
+    f"SELECT CAST(hour(confirmation_time) AS INTEGER) AS hour_of_day, {_ORDERS} AS orders"
+    " FROM purchases GROUP BY 1"
+)
+ITEMS_BY_HOUR_SQL = purchase_sql(
+    "SELECT date_trunc('hour', confirmation_time) AS hr, count(*) AS items"
+    " FROM purchases GROUP BY 1"
+)
+TOP_PURCHASE_PAGES_SQL = purchase_sql(
+    "SELECT CAST(row_number() OVER (ORDER BY items DESC, page_url) AS INTEGER) AS rank,"
+    " page_url, items FROM (SELECT page_url, count(*) AS items FROM purchases GROUP BY 1)"
+    " ORDER BY items DESC, page_url LIMIT 10"
+)
+
+
+def _items_and_orders(column: str) -> str:
+    return purchase_sql(
+        f"SELECT {column}, count(*) AS items, {_ORDERS} AS orders FROM purchases GROUP BY 1"
+    )
+
+
+PURCHASES_BY_SOURCE_SQL = _items_and_orders("utm_source")
+PURCHASES_BY_CAMPAIGN_SQL = _items_and_orders("utm_campaign")
+PURCHASES_BY_CONTENT_SQL = _items_and_orders("utm_content")
+PURCHASES_BY_MEDIUM_SQL = _items_and_orders("utm_medium")
+PURCHASES_BY_BROWSER_SQL = _items_and_orders("browser_name")
+PURCHASES_BY_DEVICE_SQL = purchase_sql(
+    f"SELECT device_type, count(*) AS items, {_ORDERS} AS orders, {_BUYERS} AS buyers"
+    " FROM purchases GROUP BY 1"
+)
+BUYERS_BY_SOURCE_SQL = purchase_sql(
+    "SELECT utm_source, count(DISTINCT user_custom_id) AS buyers FROM purchases"
+    " WHERE user_custom_id <> '' GROUP BY 1"
+)
+BUYERS_BY_BROWSER_SQL = purchase_sql(
+    "SELECT browser_name, buyers, buyers / sum(buyers) OVER () AS share FROM ("
+    " SELECT browser_name, count(DISTINCT user_custom_id) AS buyers FROM purchases"
+    " WHERE user_custom_id <> '' GROUP BY 1)"
+)
+_SECONDS = "(epoch_us(confirmation_time) - epoch_us(event_timestamp)) / 1000000.0"
+TIME_TO_PURCHASE_SQL = purchase_sql(
+    f"SELECT utm_source, count(*) AS items, avg({_SECONDS}) AS avg_seconds,"
+    f" max({_SECONDS}) AS max_seconds FROM purchases GROUP BY 1"
+)
+BUYER_PURCHASE_HISTORY_SQL = purchase_sql(
+    f"SELECT user_custom_id, {_ORDERS} AS orders, count(*) AS items,"
+    " count(DISTINCT click_id) AS sessions, min(confirmation_time) AS first_purchase,"
+    " max(confirmation_time) AS last_purchase FROM purchases WHERE user_custom_id <> ''"
+    " GROUP BY 1"
+)
+
+# Marts and monitoring.
+HOURLY_EVENTS_SQL = with_ctes(
+    RAW_DEFAULTS_CTES,
+    CORE_CTE,
+    select="SELECT date_trunc('hour', event_timestamp) AS hr, count(*) AS cnt FROM core GROUP BY 1",
+)
+EVENTS_TIMELINE_SQL = HOURLY_EVENTS_SQL + " ORDER BY hr"
+RAW_MONITORING_SQL = """
+SELECT file_key_date, table_name, count(*) AS cnt FROM (
+  SELECT file_key_date, 'raw_browser_events' AS table_name FROM raw_browser_events
+  UNION ALL SELECT file_key_date, 'raw_device_events' FROM raw_device_events
+  UNION ALL SELECT file_key_date, 'raw_geo_events' FROM raw_geo_events
+  UNION ALL SELECT file_key_date, 'raw_location_events' FROM raw_location_events
+) GROUP BY 1, 2 ORDER BY 1, 2"""
+
+# Core building blocks.
+DEDUPE_GEO_SQL = with_ctes(RAW_DEFAULTS_CTES, select="SELECT * EXCLUDE (first_seen) FROM g")
+DEDUPE_DEVICE_SQL = with_ctes(RAW_DEFAULTS_CTES, select="SELECT * EXCLUDE (first_seen) FROM d")
+JOIN_LOCATION_SQL = with_ctes(
+    RAW_DEFAULTS_CTES,
+    select="SELECT b.event_id, b.event_timestamp, b.click_id,"
+    " coalesce(l.page_url, '') AS page_url, coalesce(l.page_url_path, '') AS page_url_path,"
+    " coalesce(l.referer_url, '') AS referer_url,"
+    " coalesce(l.referer_medium, '') AS referer_medium,"
+    " coalesce(l.utm_medium, '') AS utm_medium, coalesce(l.utm_source, '') AS utm_source,"
+    " coalesce(l.utm_content, '') AS utm_content,"
+    " coalesce(l.utm_campaign, '') AS utm_campaign, b.file_key_date"
+    " FROM b LEFT JOIN l ON l.event_id = b.event_id",
+)
+JOIN_GEO_SQL = with_ctes(
+    RAW_DEFAULTS_CTES,
+    select="SELECT b.event_id, b.click_id, coalesce(g.geo_country, '') AS geo_country,"
+    " coalesce(g.geo_timezone, '') AS geo_timezone,"
+    " coalesce(g.geo_region_name, '') AS geo_region_name,"
+    " coalesce(g.ip_address, '0.0.0.0') AS ip_address,"
+    " coalesce(g.geo_latitude, 0.0) AS geo_latitude,"
+    " coalesce(g.geo_longitude, 0.0) AS geo_longitude, b.file_key_date"
+    " FROM b LEFT JOIN g ON g.click_id = b.click_id",
+)
+JOIN_DEVICE_SQL = with_ctes(
+    RAW_DEFAULTS_CTES,
+    select="SELECT b.event_id, b.click_id, coalesce(d.os, '') AS os,"
+    " coalesce(d.os_name, '') AS os_name, coalesce(d.os_timezone, '') AS os_timezone,"
+    " coalesce(d.device_type, '') AS device_type,"
+    " coalesce(d.device_is_mobile, 0) AS device_is_mobile,"
+    " coalesce(d.user_custom_id, '') AS user_custom_id,"
+    " coalesce(d.user_domain_id, '') AS user_domain_id, b.file_key_date"
+    " FROM b LEFT JOIN d ON d.click_id = b.click_id",
+)
+SCAN_RAW_HOURS_SQL = (
+    "SELECT * FROM raw_browser_events WHERE file_key_date >= TIMESTAMP '2026-03-10 00:00:00'"
+    " AND file_key_date < TIMESTAMP '2026-03-11 00:00:00'"
+)
+
+# Data quality.
+SESSION_SUMMARY_SQL = """
+SELECT click_id, count(DISTINCT event_id) AS views, count(*) AS rows,
+       min(event_timestamp) AS first_view, max(event_timestamp) AS last_view,
+       count(DISTINCT file_key_date) AS load_hours,
+       (epoch_us(max(event_timestamp)) - epoch_us(min(event_timestamp))) / 1000000.0
+         AS duration_seconds
+FROM raw_browser_events GROUP BY click_id"""
+DUPLICATE_EVENTS_SQL = """
+SELECT event_id, count(*) AS copies, count(DISTINCT file_key_date) AS load_hours,
+       count(DISTINCT (event_id, event_timestamp, event_type, click_id, browser_name,
+                       browser_user_agent, browser_language, file_key_date)) = 1 AS exact
+FROM raw_browser_events GROUP BY event_id HAVING count(*) > 1"""
+LATE_ARRIVALS_SQL = """
+SELECT file_key_date, count(*) AS rows,
+       count(*) FILTER (WHERE event_timestamp < file_key_date - INTERVAL 1 HOUR) AS late_rows,
+       max((epoch_us(file_key_date) - epoch_us(event_timestamp)) / 3600000000.0)
+         AS max_delay_hours
+FROM raw_browser_events GROUP BY file_key_date"""
+CONFLICTING_SESSION_ATTRIBUTES_SQL = with_ctes(
+    RAW_DEFAULTS_CTES,
+    select="""
+SELECT coalesce(gv.click_id, dv.click_id) AS click_id,
+       coalesce(gv.n, 0) AS geo_variants, coalesce(dv.n, 0) AS device_variants,
+       greatest(coalesce(gv.n, 0), 1) * greatest(coalesce(dv.n, 0), 1) AS fan_out
+FROM (SELECT click_id, count(*) AS n FROM g GROUP BY 1) gv
+FULL JOIN (SELECT click_id, count(*) AS n FROM d GROUP BY 1) dv ON gv.click_id = dv.click_id
+WHERE coalesce(gv.n, 0) > 1 OR coalesce(dv.n, 0) > 1""",
+)
+ORPHAN_SIDE_ROWS_SQL = """
+SELECT 'raw_location_events' AS table_name,
+       count(*) FILTER (WHERE event_id NOT IN (SELECT event_id FROM raw_browser_events))
+         AS orphan_rows,
+       count(*) AS total_rows
+FROM raw_location_events
+UNION ALL
+SELECT 'raw_geo_events',
+       count(*) FILTER (WHERE click_id NOT IN (SELECT click_id FROM raw_browser_events)),
+       count(*)
+FROM raw_geo_events
+UNION ALL
+SELECT 'raw_device_events',
+       count(*) FILTER (WHERE click_id NOT IN (SELECT click_id FROM raw_browser_events)),
+       count(*)
+FROM raw_device_events"""
+
+# Path analysis.
+PAGE_TRANSITIONS_SQL = with_ctes(
+    RAW_DEFAULTS_CTES,
+    CORE_CTE,
+    select=f"""
+SELECT {page_type_sql('page_url_path')} AS from_type, {page_type_sql('nxt')} AS to_type,
+       count(*) AS transitions
+FROM (SELECT page_url_path, lead(page_url_path, 1, '') OVER w AS nxt FROM core
+      {_SESSION_WINDOW})
+GROUP BY 1, 2""",
+)
+_VIEWS = """
+views AS (
+  SELECT br.event_id, br.click_id, br.event_timestamp,
+         coalesce(lo.page_url_path, '') AS page_url_path
+  FROM raw_browser_events br JOIN raw_location_events lo ON lo.event_id = br.event_id
+)"""
+FUNNEL_CONVERSION_SQL = with_ctes(
+    _VIEWS,
+    select=f"""
+SELECT s.stage_order, s.stage, count(DISTINCT v.click_id) AS sessions
+FROM (VALUES (1, 'product'), (2, 'cart'), (3, 'payment'), (4, 'confirmation'))
+       s(stage_order, stage)
+LEFT JOIN views v ON {page_type_sql('v.page_url_path')} = s.stage AND v.click_id <> ''
+GROUP BY 1, 2""",
+)
+ABANDONED_CARTS_SQL = with_ctes(
+    _VIEWS,
+    select="""
+SELECT click_id,
+       count(DISTINCT event_id) FILTER (WHERE lower(page_url_path) = '/cart') AS cart_views,
+       max(event_timestamp) FILTER (WHERE lower(page_url_path) = '/cart') AS last_cart_at
+FROM views WHERE click_id <> ''
+GROUP BY click_id
+HAVING count(*) FILTER (WHERE lower(page_url_path) = '/cart') > 0
+   AND count(*) FILTER (WHERE lower(page_url_path) = '/confirmation') = 0""",
+)

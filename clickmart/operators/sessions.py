@@ -122,3 +122,22 @@ def next_time_in_session(
     )
     df = df.join(F.broadcast(per_slice), [key, SLICE], "left")
     return df.withColumn(out, F.least(F.col(out), F.col("_after"))).drop(us, "_is_target", "_after")
+
+
+def slice_sessions(
+    rows: DataFrame, key: str, time_col: str, max_rows: int
+) -> tuple[DataFrame, bool]:
+    """Prepare rows for session look-aheads.
+
+    Returns the rows and whether any session is too large for one task.  If
+    so, the rows gain ``_slice`` and ``_hot`` and are checkpointed to the
+    shared folder, since the stitching reads them more than once.
+    """
+    from clickmart.config import ensure_checkpoint_dir
+    from clickmart.functions.skew import add_time_slice, hot_keys
+
+    hot = hot_keys(rows.select(key, time_col), key, max_rows, time_col)
+    if hot.isEmpty():
+        return rows, False
+    ensure_checkpoint_dir(rows.sparkSession)
+    return add_time_slice(rows, key, hot, time_col).checkpoint(eager=True), True

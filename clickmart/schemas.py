@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -140,3 +141,22 @@ PRODUCT_GRAIN = [c for c in PURCHASE_ATTRIBUTES if c != "event_timestamp"]
 TEXT_DEFAULT = ""
 IP_DEFAULT = "0.0.0.0"
 EPOCH = "1970-01-01 00:00:00"
+
+
+def _field(name: str) -> StructField:
+    for fields in FEED_FIELDS.values():
+        for f in fields:
+            if f.name == name:
+                return f
+    return _ts(name)
+
+
+CORE_SCHEMA = StructType([_field(c) for c in CORE_COLUMNS])
+PURCHASE_SCHEMA = StructType(
+    [_ts("confirmation_time") if c == "confirmation_time" else _field(c) for c in PURCHASE_COLUMNS]
+)
+PRODUCT_PURCHASE_SCHEMA = StructType([f for f in PURCHASE_SCHEMA.fields if f.name != "event_timestamp"])
+HOURLY_EVENTS_SCHEMA = StructType([_ts("hr"), StructField("cnt", LongType())])
+RAW_MONITORING_SCHEMA = StructType(
+    [_ts(LOAD_HOUR), _s("table_name"), StructField("cnt", LongType())]
+)

@@ -459,3 +459,78 @@ GROUP BY click_id
 HAVING count(*) FILTER (WHERE lower(page_url_path) = '/cart') > 0
    AND count(*) FILTER (WHERE lower(page_url_path) = '/confirmation') = 0""",
 )
+
+# Maintenance jobs.  `restricted` limits the four raw tables to load hours
+# before a split hour, the state an hourly run starts from.
+SPLIT_HOUR_LITERAL = "TIMESTAMP '2026-03-20 00:00:00'"
+
+
+def restricted(sql: str, where: str) -> str:
+    """``sql`` with every raw table replaced by its rows satisfying ``where``."""
+    for table in ("raw_browser_events", "raw_location_events", "raw_geo_events", "raw_device_events"):
+        sql = sql.replace(f"FROM {table}\n", f"FROM (SELECT * FROM {table} WHERE {where})\n")
+    return sql
+
+
+_OLD_PURCHASES = restricted(PURCHASES_SQL, f"file_key_date < {SPLIT_HOUR_LITERAL}")
+_KEY_MATCH = "n.click_id = o.click_id AND n.event_timestamp = o.event_timestamp"
+
+UPSERT_ROWS_SQL = f"""
+SELECT * FROM ({_OLD_PURCHASES}) o
+WHERE NOT EXISTS (SELECT 1 FROM ({PURCHASES_SQL}) n WHERE {_KEY_MATCH})
+UNION ALL
+SELECT * FROM ({PURCHASES_SQL})"""
+
+_TOUCHED = (
+    "SELECT click_id FROM raw_browser_events"
+    f" WHERE file_key_date >= {SPLIT_HOUR_LITERAL}"
+)
+_NEW_PURCHASES = f"SELECT * FROM ({PURCHASES_SQL}) WHERE click_id IN ({_TOUCHED})"
+PURCHASES_INCREMENTAL_SQL = f"""
+SELECT * FROM ({_OLD_PURCHASES}) o
+WHERE NOT EXISTS (SELECT 1 FROM ({_NEW_PURCHASES}) n WHERE {_KEY_MATCH})
+UNION ALL
+{_NEW_PURCHASES}"""
+PURCHASES_INCREMENTAL_RETRACT_SQL = PURCHASES_SQL
+HOURLY_EVENTS_INCREMENTAL_SQL = HOURLY_EVENTS_SQL
+PURCHASES_OVER_LOAD_TIME_CORE_SQL = with_ctes(
+    RAW_DEFAULTS_CTES, CORE_INCREMENTAL_CTE, PURCHASE_STEP_CTES, select="SELECT * FROM purchases"
+)
+WRITE_CORE_SQL = with_ctes(
+    RAW_DEFAULTS_CTES,
+    CORE_INCREMENTAL_CTE,
+    select="SELECT file_key_date, count(*) AS rows FROM core GROUP BY 1",
+)
+REFRESH_MARTS_SQL = f"""
+SELECT 'purchases' AS mart, (SELECT count(*) FROM ({PURCHASES_SQL})) AS rows
+UNION ALL SELECT 'purchases_by_product', (SELECT count(*) FROM ({PURCHASES_BY_PRODUCT_SQL}))
+UNION ALL SELECT 'hourly_events', (SELECT count(*) FROM ({HOURLY_EVENTS_SQL}))
+UNION ALL SELECT 'raw_monitoring', (SELECT count(*) FROM ({RAW_MONITORING_SQL}))"""
+
+# Streams: their final tables equal these batch statements.
+HOURLY_EVENTS_STREAM_SQL = """
+SELECT date_trunc('hour', event_timestamp) AS hr, count(*) AS cnt
+FROM raw_browser_events GROUP BY 1"""
+RAW_MONITORING_STREAM_SQL = RAW_MONITORING_SQL
+SLIDING_HOUR_EVENTS_SQL = """
+SELECT s AS window_start, s + INTERVAL 1 HOUR AS window_end, count(*) AS cnt
+FROM (
+  SELECT unnest([b, b - INTERVAL 15 MINUTE, b - INTERVAL 30 MINUTE, b - INTERVAL 45 MINUTE]) AS s
+  FROM (SELECT time_bucket(INTERVAL 15 MINUTE, event_timestamp) AS b FROM raw_browser_events)
+) GROUP BY 1"""
+SESSION_INACTIVITY_WINDOWS_SQL = """
+SELECT click_id, min(event_timestamp) AS window_start,
+       max(event_timestamp) + INTERVAL 30 MINUTE AS window_end,
+       count(DISTINCT event_id) AS views
+FROM (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_timestamp) - epoch_us(prev) > 1800000000
+                     THEN 1 ELSE 0 END)
+            OVER (PARTITION BY click_id ORDER BY event_timestamp, event_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS w
+  FROM (
+    SELECT click_id, event_id, event_timestamp,
+           lag(event_timestamp) OVER (PARTITION BY click_id ORDER BY event_timestamp, event_id) AS prev
+    FROM raw_browser_events WHERE click_id <> ''
+  )
+) GROUP BY click_id, w"""
+PURCHASES_STREAM_SQL = PURCHASES_SQL

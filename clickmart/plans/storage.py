@@ -80,7 +80,7 @@ class VersionedTable:
         """Committed ``(batch_id, mode)`` pairs in commit order."""
         out = []
         for name in _list_names(self.spark, f"{self.root}/_commits"):
-            batch_id, _, mode = name.partition(".")
+            batch_id, _, mode = name.rpartition(".")
             if mode in MODES:
                 out.append((batch_id, mode))
         return sorted(out)
@@ -147,10 +147,22 @@ class VersionedTable:
         _touch(self.spark, f"{self.root}/_commits/{batch_id}.{mode}")
         return batch_id
 
-    def append(self, df: DataFrame) -> str:
-        batch_id = new_batch_id()
-        self._write_batch(df, batch_id)
-        return self._commit(batch_id, "append")
+    def append(self, df: DataFrame, batch_id: str | None = None) -> str:
+        """Add ``df`` as a new batch.  A caller-chosen ``batch_id`` makes the
+        append idempotent: a batch already committed under it is not written
+        again, and a half-written one is written afresh under a new folder."""
+        if batch_id is not None:
+            for done, _ in self.commits():
+                if done == batch_id or done.startswith(batch_id + "."):
+                    return done
+        folder = batch_id or new_batch_id()
+        if batch_id is not None:
+            folder = f"{batch_id}"
+            if _list_names(self.spark, f"{self.root}/{BATCH}={folder}"):
+                folder = f"{batch_id}.{uuid.uuid4().hex[:8]}"
+                batch_id = folder
+        self._write_batch(df, folder)
+        return self._commit(folder, "append")
 
     def replace_hours(self, df: DataFrame, hours: DataFrame) -> str:
         """Replace every load hour in ``hours`` (one ``file_key_date`` column)

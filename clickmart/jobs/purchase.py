@@ -75,3 +75,12 @@ def match_next_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps_from_dir(spark, data_dir).matched.select(
         "event_id", "click_id", "event_timestamp", "page_url_path", "fl_buy", "confirmation_time"
     )
+
+
+def purchases_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases by the stricter documented rule: a complete cart, payment,
+    confirmation checkout after the product was put in the cart."""
+    from clickmart.config import max_rows_per_task
+    from clickmart.jobs.common import core_from_dir
+
+    return ops.purchases_strict(core_from_dir(spark, data_dir), max_rows_per_task(spark))

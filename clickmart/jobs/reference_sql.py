@@ -534,3 +534,39 @@ FROM (
   )
 ) GROUP BY click_id, w"""
 PURCHASES_STREAM_SQL = PURCHASES_SQL
+
+# The stricter documented purchase rule.
+PURCHASES_STRICT_SQL = with_ctes(
+    RAW_DEFAULTS_CTES,
+    CORE_CTE,
+    f"""
+ordered AS (
+  SELECT *, lower(page_url_path) AS lp,
+         lead(page_url_path, 1, '') OVER w AS n1,
+         lead(lower(page_url_path), 1, '') OVER w AS n1l,
+         lead(lower(page_url_path), 2, '') OVER w AS n2l,
+         lead(event_timestamp, 2) OVER w AS t2,
+         row_number() OVER w AS pos
+  FROM core
+  {_SESSION_WINDOW}
+)""",
+    """
+checkouts AS (
+  SELECT click_id, pos, t2 AS checkout_time FROM ordered
+  WHERE lp = '/cart' AND n1l = '/payment' AND n2l = '/confirmation'
+)""",
+    f"""
+bought AS (
+  SELECT o.*, (SELECT arg_min(c.checkout_time, c.pos) FROM checkouts c
+               WHERE c.click_id = o.click_id AND c.pos > o.pos) AS confirmation_time
+  FROM ordered o
+  WHERE {page_type_sql('o.page_url_path')} = 'product' AND o.n1 = '/cart'
+)""",
+    select="""
+SELECT click_id, min(confirmation_time) AS confirmation_time, page_url, event_timestamp,
+       device_type, device_is_mobile, browser_name, utm_medium, utm_source, utm_content,
+       utm_campaign, user_custom_id
+FROM bought WHERE confirmation_time IS NOT NULL
+GROUP BY click_id, page_url, event_timestamp, device_type, device_is_mobile, browser_name,
+         utm_medium, utm_source, utm_content, utm_campaign, user_custom_id""",
+)

@@ -77,13 +77,6 @@ def _session_counts(core: DataFrame) -> DataFrame:
     )
 
 
-def _cut(df: DataFrame, sliced: bool) -> DataFrame:
-    # With hot sessions, every look-ahead reads its input three times (rows,
-    # slice heads, slice tails); writing the input once keeps later steps
-    # from recomputing the whole chain.
-    return df.checkpoint(eager=True) if sliced else df
-
-
 def detect_purchases(core: DataFrame, max_rows: int) -> PurchaseSteps:
     """Run purchase detection on core rows (the 29 core columns)."""
     core = core.select(*CORE_COLUMNS)
@@ -97,7 +90,8 @@ def detect_purchases(core: DataFrame, max_rows: int) -> PurchaseSteps:
         converting = salted_join(
             core, converting_keys, KEY, hot, ["event_id", LOAD_HOUR], how="left_semi"
         )
-        rows = _cut(add_time_slice(converting, KEY, hot, "event_timestamp"), True)
+        # Look-aheads read their input several times: write it once.
+        rows = add_time_slice(converting, KEY, hot, "event_timestamp").checkpoint(eager=True)
     else:
         converting = core.join(converting_keys, KEY, "left_semi")
         rows = converting
@@ -107,7 +101,7 @@ def detect_purchases(core: DataFrame, max_rows: int) -> PurchaseSteps:
     classified = next_page.withColumn("cur_type", page_type("page_url_path")).withColumn(
         "next_type", page_type("next_step")
     )
-    funnel = _cut(classified.filter(is_funnel_transition("page_url_path", "next_step")), sliced)
+    funnel = classified.filter(is_funnel_transition("page_url_path", "next_step"))
     next_funnel = lead_in_session(
         funnel, KEY, order, "next_type", 1, "", "next_type_in_filt", sliced
     )
@@ -116,7 +110,7 @@ def detect_purchases(core: DataFrame, max_rows: int) -> PurchaseSteps:
         & (F.col("next_type") == "payment")
         & F.col("next_type_in_filt").isin("payment", "cart")
     )
-    kept = _cut(next_funnel.filter(~abandoned), sliced)
+    kept = next_funnel.filter(~abandoned)
     second = lead_in_session(kept, KEY, order, "next_type", 2, "", "next_type_in_filt_2", sliced)
     into_cart = (F.col("cur_type") == "product") & (F.col("next_type") == "cart")
     fl_buy = (
@@ -174,3 +168,41 @@ def purchases_by_product(purchase_rows: DataFrame) -> DataFrame:
         .agg(F.min("confirmation_time").alias("confirmation_time"))
         .select("click_id", "confirmation_time", *PRODUCT_GRAIN[1:])
     )
+
+
+def purchases_strict(core: DataFrame, max_rows: int) -> DataFrame:
+    """Purchases by the documented rule.
+
+    A checkout is three consecutive views of ``/cart``, ``/payment`` and
+    ``/confirmation`` (case-insensitive), timed at its confirmation.  A product
+    view followed directly by ``/cart`` is bought at the first checkout whose
+    cart view comes after it, whatever lies between; several items can share a
+    checkout and a session can have several.  All sessions count.
+    """
+    from clickmart.operators.sessions import min_after_in_session, slice_sessions
+
+    rows, sliced = slice_sessions(core.select(*CORE_COLUMNS), KEY, "event_timestamp", max_rows)
+    order = session_order()
+    rows = rows.withColumn("_path", F.lower("page_url_path"))
+    rows = lead_in_session(rows, KEY, order, "page_url_path", 1, "", "_next", sliced)
+    rows = lead_in_session(rows, KEY, order, "_path", 1, "", "_next_lower", sliced)
+    rows = lead_in_session(rows, KEY, order, "_path", 2, "", "_next2_lower", sliced)
+    rows = lead_in_session(rows, KEY, order, "event_timestamp", 2, None, "_third_time", sliced)
+    checkout = (
+        (F.col("_path") == "/cart")
+        & (F.col("_next_lower") == "/payment")
+        & (F.col("_next2_lower") == "/confirmation")
+    )
+    rows = rows.withColumn("_checkout_time", F.when(checkout, F.col("_third_time")))
+    rows = min_after_in_session(rows, KEY, order, "_checkout_time", "confirmation_time", sliced)
+    bought = (
+        (page_type("page_url_path") == "product")
+        & (F.col("_next") == "/cart")
+        & F.col("confirmation_time").isNotNull()
+    )
+    return (
+        rows.filter(bought)
+        .groupBy(*PURCHASE_ATTRIBUTES)
+        .agg(F.min("confirmation_time").alias("confirmation_time"))
+        .select(*PURCHASE_COLUMNS)
+    )

@@ -82,7 +82,9 @@ def lead_in_session(
     df = df.join(F.broadcast(patches), [key, SLICE, "_pos"], "left")
     inside = F.col("_pos") + F.lit(offset) <= F.col("_n")
     filled = F.when(inside, F.col(out)).otherwise(F.coalesce(F.col("_patch"), F.lit(default)))
-    return df.withColumn(out, filled).drop("_pos", "_n", "_patch")
+    # The result is read again by the next step's stitching; writing it to
+    # the shared folder keeps chained look-aheads from recomputing each other.
+    return df.withColumn(out, filled).drop("_pos", "_n", "_patch").checkpoint(eager=True)
 
 
 def next_time_in_session(
@@ -141,3 +143,30 @@ def slice_sessions(
         return rows, False
     ensure_checkpoint_dir(rows.sparkSession)
     return add_time_slice(rows, key, hot, time_col).checkpoint(eager=True), True
+
+
+def min_after_in_session(
+    df: DataFrame, key: str, order: list[Column], value: str, out: str, sliced: bool = False
+) -> DataFrame:
+    """Add ``out`` = the smallest non-NULL ``value`` among the rows that come
+    strictly after this one in the session's order (NULL if none)."""
+    reverse = [c.desc() for c in order]
+    parts = [key, SLICE] if sliced else [key]
+    after = Window.partitionBy(*parts).orderBy(*reverse).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn(out, F.min(value).over(after))
+    if not sliced:
+        return df
+    per_slice = (
+        df.filter(F.col(HOT))
+        .groupBy(key, SLICE)
+        .agg(F.min(value).alias("_slice_min"))
+        .withColumn(
+            "_later",
+            F.min("_slice_min").over(
+                Window.partitionBy(key).orderBy(F.col(SLICE).desc()).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        )
+        .select(key, SLICE, "_later")
+    )
+    df = df.join(F.broadcast(per_slice), [key, SLICE], "left")
+    return df.withColumn(out, F.least(F.col(out), F.col("_later"))).drop("_later")

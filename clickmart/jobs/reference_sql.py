@@ -570,3 +570,149 @@ FROM bought WHERE confirmation_time IS NOT NULL
 GROUP BY click_id, page_url, event_timestamp, device_type, device_is_mobile, browser_name,
          utm_medium, utm_source, utm_content, utm_campaign, user_custom_id""",
 )
+
+# Ingestion.  A valid archive path: base, zero-padded year, month, day and
+# hour folders, then a file name of letters, digits, '_' and '.'.
+_PATH = r"'^(.*?)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/([A-Za-z0-9_.]+)$'"
+
+
+def _path_hour(col: str) -> str:
+    parts = " || ".join(
+        [f"regexp_extract({col}, {_PATH}, 2)", "'-'", f"regexp_extract({col}, {_PATH}, 3)", "'-'",
+         f"regexp_extract({col}, {_PATH}, 4)", "' '", f"regexp_extract({col}, {_PATH}, 5)"]
+    )
+    return f"CASE WHEN regexp_matches({col}, {_PATH}) THEN try_strptime({parts}, '%Y-%m-%d %H') END"
+
+
+def _route(col: str) -> str:
+    return (
+        f"CASE WHEN contains({col}, 'browser_events') THEN 'raw_browser_events'"
+        f" WHEN contains({col}, 'device_events') THEN 'raw_device_events'"
+        f" WHEN contains({col}, 'geo_events') THEN 'raw_geo_events'"
+        f" WHEN contains({col}, 'location_events') THEN 'raw_location_events' END"
+    )
+
+
+_IS_OBJECT = "(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)"
+_FEED_DAY = "TIMESTAMP '2026-03-31 00:00:00'"
+_FEED_DAY_LAST = "TIMESTAMP '2026-03-31 23:00:00'"
+
+PARSE_PARTITION_PATH_SQL = f"""
+SELECT archive_path, regexp_matches(archive_path, {_PATH}) AS valid,
+       CASE WHEN regexp_matches(archive_path, {_PATH})
+            THEN regexp_extract(archive_path, {_PATH}, 6) END AS file_name,
+       {_path_hour('archive_path')} AS load_hour
+FROM (SELECT DISTINCT archive_path FROM feed_archives)"""
+ROUTE_FEED_SQL = f"""
+SELECT archive_path, member, {_route('member')} AS table_name
+FROM (SELECT DISTINCT archive_path, member FROM feed_archives)"""
+_MANIFEST_CTE = f"""
+manifest AS (
+  SELECT base, hour, feed,
+         base || '/year=' || strftime(hour, '%Y') || '/month=' || strftime(hour, '%m')
+           || '/day=' || strftime(hour, '%d') || '/hour=' || strftime(hour, '%H')
+           || '/' || feed || '_events.jsonl.zip' AS archive_path
+  FROM (SELECT DISTINCT split_part(archive_path, '/year=', 1) AS base FROM feed_archives
+        WHERE contains(archive_path, '/year=')) b
+  CROSS JOIN generate_series({_FEED_DAY}, {_FEED_DAY_LAST}, INTERVAL 1 HOUR) t(hour)
+  CROSS JOIN (VALUES ('browser'), ('device'), ('geo'), ('location')) f(feed)
+)"""
+HOURLY_MANIFEST_SQL = with_ctes(_MANIFEST_CTE, select="SELECT * FROM manifest")
+MISSING_FILES_SQL = with_ctes(
+    _MANIFEST_CTE,
+    select="SELECT base, hour, feed FROM manifest"
+    " WHERE archive_path NOT IN (SELECT archive_path FROM feed_archives)",
+)
+FILE_ROW_COUNTS_SQL = f"""
+SELECT a.archive_path, a.member, {_path_hour('a.archive_path')} AS load_hour,
+       coalesce(n.line_count, 0) AS line_count
+FROM (SELECT DISTINCT archive_path, member FROM feed_archives) a
+LEFT JOIN (SELECT archive_path, member, count(*) AS line_count FROM feed_lines GROUP BY 1, 2) n
+  ON n.archive_path = a.archive_path AND n.member = a.member"""
+STAMP_LOAD_HOUR_SQL = f"""
+SELECT archive_path, member, line_no, json_extract_string(line, '$.file_key_date') AS record_hour,
+       {_path_hour('archive_path')} AS file_key_date
+FROM feed_lines WHERE {_path_hour('archive_path')} IS NOT NULL AND {_IS_OBJECT}"""
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT * FROM (
+  SELECT archive_path, member, line_no,
+         CASE WHEN {_path_hour('archive_path')} IS NULL THEN 'bad_path'
+              WHEN {_route('member')} IS NULL THEN 'unknown_feed'
+              WHEN trim(line) = '' THEN 'blank'
+              WHEN NOT {_IS_OBJECT} THEN 'malformed' END AS reason
+  FROM feed_lines
+) WHERE reason IS NOT NULL"""
+
+
+def _text(field: str) -> str:
+    return f"json_extract_string(line, '$.{field}')"
+
+
+PARSE_FEED_SQL = f"""
+SELECT coalesce({_text('click_id')}, '') AS click_id,
+       coalesce({_text('geo_country')}, '') AS geo_country,
+       coalesce({_text('geo_timezone')}, '') AS geo_timezone,
+       coalesce({_text('geo_region_name')}, '') AS geo_region_name,
+       coalesce({_text('ip_address')}, '0.0.0.0') AS ip_address,
+       coalesce(TRY_CAST(trim({_text('geo_latitude')}) AS DOUBLE), 0.0) AS geo_latitude,
+       coalesce(TRY_CAST(trim({_text('geo_longitude')}) AS DOUBLE), 0.0) AS geo_longitude,
+       {_path_hour('archive_path')} AS file_key_date
+FROM feed_lines
+WHERE {_path_hour('archive_path')} IS NOT NULL AND contains(member, 'geo_events')
+  AND trim(line) <> '' AND {_IS_OBJECT}"""
+
+# Lines of ready hours: all four archives present, every line a JSON object
+# and every member of a known feed.
+_READY_CTES = _MANIFEST_CTE + f""",
+expected_lines AS (
+  SELECT m.base, m.hour, l.member, l.line FROM feed_lines l
+  JOIN manifest m ON m.archive_path = l.archive_path
+),
+expected_members AS (
+  SELECT m.base, m.hour, a.member FROM feed_archives a
+  JOIN manifest m ON m.archive_path = a.archive_path
+),
+not_ready AS (
+  SELECT base, hour FROM manifest WHERE archive_path NOT IN (SELECT archive_path FROM feed_archives)
+  UNION SELECT base, hour FROM expected_lines WHERE trim(line) = '' OR NOT {_IS_OBJECT}
+  UNION SELECT base, hour FROM expected_members WHERE {_route('member')} IS NULL
+),
+ready AS (SELECT DISTINCT base, hour FROM manifest EXCEPT SELECT base, hour FROM not_ready),
+loaded AS (
+  SELECT e.hour AS file_key_date, {_route('e.member')} AS table_name, count(*) AS cnt
+  FROM expected_lines e JOIN ready r ON r.base = e.base AND r.hour = e.hour
+  GROUP BY 1, 2
+)"""
+LOAD_RAW_HOURS_SQL = with_ctes(_READY_CTES, select="SELECT * FROM loaded WHERE cnt > 0")
+RECONCILE_LOAD_SQL = with_ctes(
+    _READY_CTES,
+    select="""
+SELECT h.hour AS file_key_date, t.table_name, coalesce(l.cnt, 0) AS expected,
+       coalesce(l.cnt, 0) AS loaded, 0 AS diff
+FROM (SELECT DISTINCT hour FROM ready) h
+CROSS JOIN (VALUES ('raw_browser_events'), ('raw_device_events'), ('raw_geo_events'),
+                   ('raw_location_events')) t(table_name)
+LEFT JOIN loaded l ON l.file_key_date = h.hour AND l.table_name = t.table_name""",
+)
+_RAW_COUNTS = """
+  SELECT file_key_date, 'raw_browser_events' AS table_name, count(*) AS cnt FROM raw_browser_events GROUP BY 1
+  UNION ALL SELECT file_key_date, 'raw_device_events', count(*) FROM raw_device_events GROUP BY 1
+  UNION ALL SELECT file_key_date, 'raw_geo_events', count(*) FROM raw_geo_events GROUP BY 1
+  UNION ALL SELECT file_key_date, 'raw_location_events', count(*) FROM raw_location_events GROUP BY 1"""
+APPEND_RAW_SQL = with_ctes(
+    _READY_CTES,
+    select=f"""
+SELECT file_key_date, table_name, sum(cnt) AS cnt FROM (
+  {_RAW_COUNTS}
+  UNION ALL SELECT file_key_date, table_name, cnt FROM loaded
+) GROUP BY 1, 2 HAVING sum(cnt) > 0""",
+)
+RELOAD_HOURS_SQL = with_ctes(
+    _READY_CTES,
+    select=f"""
+SELECT file_key_date, table_name, sum(cnt) AS cnt FROM (
+  {_RAW_COUNTS}
+  UNION ALL SELECT file_key_date, table_name, cnt FROM loaded
+) WHERE file_key_date >= {_FEED_DAY} AND file_key_date < {_FEED_DAY} + INTERVAL 1 DAY
+GROUP BY 1, 2 HAVING sum(cnt) > 0""",
+)

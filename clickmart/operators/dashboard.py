@@ -58,8 +58,13 @@ def kpi_summary(p: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_hour(p: DataFrame) -> DataFrame:
-    """Orders per hour of the day of their confirmation, over all days."""
+def sales_by_hour(p: DataFrame, grain: str = "hour_of_day") -> DataFrame:
+    """Orders per hour of the day of their confirmation, over all days
+    (``grain="hour_of_day"``), or per calendar hour (``grain="hour"``)."""
+    if grain == "hour":
+        return p.groupBy(hour_of("confirmation_time").alias("hr")).agg(orders())
+    if grain != "hour_of_day":
+        raise ValueError(f"unknown grain {grain!r}")
     return p.groupBy(F.hour("confirmation_time").cast("int").alias("hour_of_day")).agg(orders())
 
 

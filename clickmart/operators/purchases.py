@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from clickmart.config import ensure_checkpoint_dir
 from clickmart.functions.pages import CONFIRMATION_PATH, is_funnel_transition, page_type
-from clickmart.functions.skew import HOT, SLICE, add_time_slice, hot_from_counts, salted_join
+from clickmart.functions.skew import add_time_slice, hot_from_counts, salted_join
 from clickmart.functions.times import epoch_micros
 from clickmart.operators.sessions import lead_in_session, next_time_in_session
 from clickmart.schemas import (

@@ -88,6 +88,18 @@ def publish(table: VersionedTable, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+def refresh_mart(rows: DataFrame, target: VersionedTable | str, mode: str = "table") -> DataFrame:
+    """Publish a mart as a fully rebuilt table (``mode="table"``, ``target`` a
+    table) or as a view recomputed on every read (``mode="view"``, ``target``
+    a view name in the session)."""
+    if mode == "view":
+        rows.createOrReplaceTempView(target)
+        return rows.sparkSession.table(target)
+    if mode != "table":
+        raise ValueError(f"unknown mode {mode!r}")
+    return publish(target, rows)
+
+
 def write_core_hours(core_table: VersionedTable, rows: DataFrame, hours: DataFrame) -> str:
     """Store core rows for load ``hours``, replacing whatever those hours held."""
     return core_table.replace_hours(rows, hours.select(LOAD_HOUR).distinct())

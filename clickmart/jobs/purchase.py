@@ -13,8 +13,16 @@ CLASSIFIED_COLUMNS = TRANSITION_COLUMNS + ["cur_type", "next_type"]
 
 
 def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product view bought, with the confirmation that completed it."""
-    return purchases_from_dir(spark, data_dir)
+    """Each product view bought, with the confirmation that completed it,
+    upserted into a purchase mart keyed by (click_id, event_timestamp) and
+    read back."""
+    from clickmart.jobs.ingestion import new_warehouse
+    from clickmart.operators.marts import upsert
+    from clickmart.plans.maintain import publish
+    from clickmart.schemas import PURCHASE_KEY
+
+    mart = new_warehouse(spark, data_dir, "purchases").mart("purchases")
+    return publish(mart, upsert(mart.read(), purchases_from_dir(spark, data_dir), PURCHASE_KEY))
 
 
 def purchases_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

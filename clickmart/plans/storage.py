@@ -132,12 +132,12 @@ class VersionedTable:
     def _write_batch(self, df: DataFrame, batch_id: str) -> None:
         out = df.select(*self.schema.fieldNames())
         if self.hourly:
+            # Rebalancing by load hour gathers each hour into few files, and
+            # adaptive execution splits an hour that is too large for one task
+            # (and merges small ones), without a sampling pass.
+            out = out.hint("rebalance", LOAD_HOUR)
             if self.sort_by:
-                # Range partitioning keeps each task's rows contiguous in
-                # (hour, time) order without sending a whole hour to one task.
-                out = out.repartitionByRange(LOAD_HOUR, *self.sort_by).sortWithinPartitions(
-                    LOAD_HOUR, *self.sort_by
-                )
+                out = out.sortWithinPartitions(LOAD_HOUR, *self.sort_by)
             writer = out.write.partitionBy(LOAD_HOUR)
         else:
             writer = out.write

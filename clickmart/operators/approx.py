@@ -22,7 +22,11 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(col: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K)).cast("double")
+    """Estimated distinct non-NULL values.  The sketch skips empty strings, so
+    every value is prefixed first and '' counts like any other value."""
+    return F.hll_sketch_estimate(
+        F.hll_sketch_agg(F.concat(F.lit("v:"), col), HLL_LG_K)
+    ).cast("double")
 
 
 def approx_buyers_by_source(p: DataFrame) -> DataFrame:

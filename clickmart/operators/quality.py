@@ -78,12 +78,19 @@ def conflicting_session_attributes(geo: DataFrame, device: DataFrame) -> DataFra
 
 
 def orphan_rows(side: DataFrame, keys: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows of ``side`` whose key is not among ``keys``, and all its rows."""
+    """Rows of ``side`` whose key is not among ``keys``, and all its rows.
+
+    Side rows are counted per key before the join, so the join sees one row
+    per key however many rows a single key holds.
+    """
+    per_key = side.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     known = keys.select(key).distinct().withColumn("_known", F.lit(True))
-    return side.select(key).join(known, key, "left").agg(
+    return per_key.join(known, key, "left").agg(
         F.lit(name).alias("table_name"),
-        F.count(F.when(F.col("_known").isNull(), F.lit(1))).alias("orphan_rows"),
-        F.count(F.lit(1)).alias("total_rows"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_rows"))), F.lit(0))
+        .cast("long")
+        .alias("orphan_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_rows"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Plain SQL statements of what the core and purchase jobs compute.
+"""Plain SQL statements of what the jobs compute.
 
 They are written for DuckDB over the delivered tables registered as views
 under their own names, and serve as an independent statement of each job's

@@ -24,10 +24,6 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def is_product_path(path) -> Column:
-    return F.lower(_c(path)).like(PRODUCT_PATTERN)
-
-
 def page_type(path) -> Column:
     lowered = F.lower(_c(path))
     return F.when(lowered.like(PRODUCT_PATTERN), F.lit("product")).otherwise(

@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _name(col) -> str:
-    return col if isinstance(col, str) else None
-
-
 def epoch_micros(col: str) -> Column:
     """Microseconds since the epoch, at full precision."""
     return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{col}`)")

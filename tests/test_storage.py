@@ -54,3 +54,13 @@ def test_uncommitted_batches_are_invisible(spark):
     table.append(_rows(spark, [("a", H1)]))
     table._write_batch(_rows(spark, [("b", H1)]), "99999999999999999999-deadbeef")
     assert [r["click_id"] for r in table.read().collect()] == ["a"]
+
+
+def test_marts_publish_as_table_or_view(spark):
+    from clickmart.plans.maintain import refresh_mart
+
+    rows = _rows(spark, [("a", H1), ("b", H2)])
+    table = _table(spark)
+    assert refresh_mart(rows, table).count() == 2
+    view = refresh_mart(rows, "geo_view_for_test", mode="view")
+    assert view.count() == 2 and spark.table("geo_view_for_test").count() == 2

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import configure, max_rows_per_task
-from clickmart.operators.core import core_events, core_events_incremental
+from clickmart.operators.core import core_events, core_events_incremental, estimated_session_rows
 from clickmart.operators.purchases import PurchaseSteps, detect_purchases
 from clickmart.schemas import BROWSER, DEVICE, GEO, LOCATION
 from clickmart.sources.tables import read_raw
@@ -46,8 +46,17 @@ def core_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return core_of(spark, raw_feeds(spark, data_dir))
 
 
+def session_sizes(feeds: RawFeeds) -> DataFrame:
+    """Estimated core rows per session, from per-session aggregates of the
+    feeds, so that deciding which sessions to slice needs no core joins."""
+    return estimated_session_rows(feeds.browser, feeds.geo, feeds.device)
+
+
 def steps_from_dir(spark: SparkSession, data_dir: str) -> PurchaseSteps:
-    return detect_purchases(core_from_dir(spark, data_dir), max_rows_per_task(spark))
+    feeds = raw_feeds(spark, data_dir)
+    return detect_purchases(
+        core_of(spark, feeds), max_rows_per_task(spark), session_sizes(feeds)
+    )
 
 
 def purchases_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

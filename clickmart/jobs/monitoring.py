@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import max_rows_per_task
-from clickmart.jobs.common import core_from_dir, purchases_from_dir, raw_feeds
+from clickmart.jobs.common import core_from_dir, core_of, purchases_from_dir, raw_feeds, session_sizes
 from clickmart.operators import approx, marts, paths, quality
 
 
@@ -44,7 +44,10 @@ def orphan_side_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.page_transitions(core_from_dir(spark, data_dir), max_rows_per_task(spark))
+    feeds = raw_feeds(spark, data_dir)
+    return paths.page_transitions(
+        core_of(spark, feeds), max_rows_per_task(spark), session_sizes(feeds)
+    )
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -196,3 +196,36 @@ def join_location_view(browser: DataFrame, location: DataFrame) -> DataFrame:
     return joined.select(
         "event_id", "event_timestamp", "click_id", *side_columns(LOCATION), LOAD_HOUR
     )
+
+
+def estimated_session_rows(browser: DataFrame, geo: DataFrame, device: DataFrame) -> DataFrame:
+    """Per session: its core row count estimated from per-session aggregates
+    (browser rows times distinct geo rows times distinct device rows, ignoring
+    repeated location rows) and its first and last view time in microseconds.
+
+    Only aggregated tables are joined, so this costs a scan of three feeds
+    rather than the core joins.  Columns: click_id, _rows, _min_us, _max_us.
+    """
+    from clickmart.functions.times import epoch_micros
+
+    b = (
+        normalize(browser, BROWSER)
+        .groupBy("click_id")
+        .agg(
+            F.count(F.lit(1)).alias("_views"),
+            F.min(epoch_micros("event_timestamp")).alias("_min_us"),
+            F.max(epoch_micros("event_timestamp")).alias("_max_us"),
+        )
+    )
+    g = dedupe_geo(geo).groupBy("click_id").agg(F.count(F.lit(1)).alias("_geo"))
+    d = dedupe_device(device).groupBy("click_id").agg(F.count(F.lit(1)).alias("_device"))
+    rows = (
+        F.col("_views")
+        * F.greatest(F.coalesce("_geo", F.lit(1)), F.lit(1))
+        * F.greatest(F.coalesce("_device", F.lit(1)), F.lit(1))
+    )
+    return (
+        b.join(g, "click_id", "left")
+        .join(d, "click_id", "left")
+        .select("click_id", rows.cast("long").alias("_rows"), "_min_us", "_max_us")
+    )

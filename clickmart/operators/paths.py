@@ -11,10 +11,12 @@ from clickmart.operators.purchases import KEY, session_order
 from clickmart.operators.sessions import lead_in_session, slice_sessions
 
 
-def page_transitions(core: DataFrame, max_rows: int) -> DataFrame:
+def page_transitions(
+    core: DataFrame, max_rows: int, session_rows: DataFrame | None = None
+) -> DataFrame:
     """Counts of (page type, next page type) over every core row of every
     session; the last view of a session goes to ''."""
-    rows, sliced = slice_sessions(core, KEY, "event_timestamp", max_rows)
+    rows, sliced = slice_sessions(core, KEY, "event_timestamp", max_rows, session_rows)
     nxt = lead_in_session(rows, KEY, session_order(), "page_url_path", 1, "", "_next", sliced)
     return nxt.groupBy(
         page_type("page_url_path").alias("from_type"), page_type("_next").alias("to_type")

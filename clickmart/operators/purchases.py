@@ -77,11 +77,20 @@ def _session_counts(core: DataFrame) -> DataFrame:
     )
 
 
-def detect_purchases(core: DataFrame, max_rows: int) -> PurchaseSteps:
-    """Run purchase detection on core rows (the 29 core columns)."""
+def detect_purchases(
+    core: DataFrame, max_rows: int, session_rows: DataFrame | None = None
+) -> PurchaseSteps:
+    """Run purchase detection on core rows (the 29 core columns).
+
+    ``session_rows`` (click_id, _rows, _min_us, _max_us) may give per-session
+    row counts computed more cheaply than from ``core`` itself, for example
+    by :func:`clickmart.operators.core.estimated_session_rows` when core is
+    built on the fly; it only decides which sessions are sliced.
+    """
     core = core.select(*CORE_COLUMNS)
     counts = _session_counts(core)
-    hot = hot_from_counts(counts.drop("_converts"), max_rows)
+    sizes = session_rows if session_rows is not None else counts.drop("_converts")
+    hot = hot_from_counts(sizes, max_rows)
     sliced = not hot.isEmpty()
     converting_keys = counts.filter(F.col("_converts") == 1).select(KEY)
 
@@ -154,10 +163,10 @@ def detect_purchases(core: DataFrame, max_rows: int) -> PurchaseSteps:
     )
 
 
-def purchases(core: DataFrame, max_rows: int) -> DataFrame:
+def purchases(core: DataFrame, max_rows: int, session_rows: DataFrame | None = None) -> DataFrame:
     """The purchase mart: one row per bought product view and attribute set,
     with the time of the confirmation that completed it."""
-    return detect_purchases(core, max_rows).purchases
+    return detect_purchases(core, max_rows, session_rows).purchases
 
 
 def purchases_by_product(purchase_rows: DataFrame) -> DataFrame:
@@ -170,7 +179,9 @@ def purchases_by_product(purchase_rows: DataFrame) -> DataFrame:
     )
 
 
-def purchases_strict(core: DataFrame, max_rows: int) -> DataFrame:
+def purchases_strict(
+    core: DataFrame, max_rows: int, session_rows: DataFrame | None = None
+) -> DataFrame:
     """Purchases by the documented rule.
 
     A checkout is three consecutive views of ``/cart``, ``/payment`` and
@@ -181,7 +192,9 @@ def purchases_strict(core: DataFrame, max_rows: int) -> DataFrame:
     """
     from clickmart.operators.sessions import min_after_in_session, slice_sessions
 
-    rows, sliced = slice_sessions(core.select(*CORE_COLUMNS), KEY, "event_timestamp", max_rows)
+    rows, sliced = slice_sessions(
+        core.select(*CORE_COLUMNS), KEY, "event_timestamp", max_rows, session_rows
+    )
     order = session_order()
     rows = rows.withColumn("_path", F.lower("page_url_path"))
     rows = lead_in_session(rows, KEY, order, "page_url_path", 1, "", "_next", sliced)

@@ -127,18 +127,27 @@ def next_time_in_session(
 
 
 def slice_sessions(
-    rows: DataFrame, key: str, time_col: str, max_rows: int
+    rows: DataFrame,
+    key: str,
+    time_col: str,
+    max_rows: int,
+    session_rows: DataFrame | None = None,
 ) -> tuple[DataFrame, bool]:
     """Prepare rows for session look-aheads.
 
     Returns the rows and whether any session is too large for one task.  If
     so, the rows gain ``_slice`` and ``_hot`` and are checkpointed to the
     shared folder, since the stitching reads them more than once.
+    ``session_rows`` (key, _rows, _min_us, _max_us) may supply per-session
+    sizes computed more cheaply than counting ``rows``.
     """
     from clickmart.config import ensure_checkpoint_dir
-    from clickmart.functions.skew import add_time_slice, hot_keys
+    from clickmart.functions.skew import add_time_slice, hot_from_counts, hot_keys
 
-    hot = hot_keys(rows.select(key, time_col), key, max_rows, time_col)
+    if session_rows is not None:
+        hot = hot_from_counts(session_rows, max_rows)
+    else:
+        hot = hot_keys(rows.select(key, time_col), key, max_rows, time_col)
     if hot.isEmpty():
         return rows, False
     ensure_checkpoint_dir(rows.sparkSession)

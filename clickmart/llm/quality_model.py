@@ -119,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> Qua
     # At most max_rows narrow rows, so they can go to every task.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    def fit(key, shard: pd.DataFrame) -> pd.DataFrame:
+    def fit(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.assign(text=shard["text"].fillna("")).sort_values(["place", "text"])
         w, bias = learn(shard["text"].tolist(), shard["quality"].tolist(), how)
         return pd.DataFrame({"bias": [bias], "weights": [w.astype("<f4").tobytes()]})

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.jobs.common import purchases_from_dir
+from clickmart.jobs.common import purchases_from_dir, raw_feeds
 from clickmart.operators import dashboard as ops
+from clickmart.operators import paths
 
 # The dashboard's sample filter: two weeks of confirmations on Chrome and
 # Safari mobile devices from two sources.
@@ -85,3 +86,14 @@ def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buyer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.buyer_purchase_history(_p(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, and their lift."""
+    return ops.products_bought_together(_p(spark, data_dir))
+
+
+def hourly_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed sessions over sessions with a product view, by event hour."""
+    feeds = raw_feeds(spark, data_dir)
+    return paths.hourly_conversion_rate(feeds.browser, feeds.location)

@@ -74,6 +74,12 @@ def parse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.parse_feed(feeds.with_line_status(_lines(spark, data_dir)), GEO)
 
 
+def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and lines of the bucket's zip archives."""
+    configure(spark)
+    return archives.archive_scan(read_table(spark, data_dir, "feed_zips"))
+
+
 def stamp_load_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return feeds.stamp_load_hour(_lines(spark, data_dir))

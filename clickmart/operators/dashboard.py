@@ -137,3 +137,37 @@ def buyer_purchase_history(p: DataFrame) -> DataFrame:
 def source_report(p: DataFrame) -> DataFrame:
     """Items, orders and buyers per source."""
     return p.groupBy("utm_source").agg(items(), orders(), buyers())
+
+
+def products_bought_together(p: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, with the number of orders of
+    both and of each, and the lift over independent buying.
+
+    A product is its page address in lower case without the query string.
+    Sessions without an id are left out, as their rows belong to many visitors.
+    """
+    product = F.substring_index(F.lower("page_url"), "?", 1)
+    order = ["click_id", "confirmation_time"]
+    bought = p.filter(F.col("click_id") != "").select(*order, product.alias("product")).distinct()
+    orders = bought.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    total = bought.select(*order).distinct().agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        bought.withColumnRenamed("product", "product_a")
+        .join(bought.withColumnRenamed("product", "product_b"), order)
+        .filter(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    return (
+        pairs.join(orders.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+        .join(orders.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+        .join(F.broadcast(total))
+        .select(
+            "product_a",
+            "product_b",
+            "orders_together",
+            "orders_a",
+            "orders_b",
+            (F.col("orders_together") * F.col("n") / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+        )
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmart.functions.pages import CART_PATH, CONFIRMATION_PATH, FUNNEL_STAGES, page_type
+from clickmart.functions.times import hour_of
 from clickmart.operators.purchases import KEY, session_order
 from clickmart.operators.sessions import lead_in_session, slice_sessions
 
@@ -65,3 +66,34 @@ def abandoned_carts(views: DataFrame) -> DataFrame:
     return per_session.filter((F.col("cart_views") > 0) & (F.col("_confirmed") == 0)).drop(
         "_confirmed"
     )
+
+
+def hourly_conversion_rate(browser: DataFrame, location: DataFrame) -> DataFrame:
+    """Per event hour, the sessions with a product view, those with a
+    confirmation, and their ratio (NULL without product views).
+
+    Every hour with browser rows has a row.  A session counts in each hour in
+    which it has such a view, so the ratio can exceed 1.
+    """
+    hour = hour_of("event_timestamp").alias("hr")
+    stage = page_type("page_url_path").alias("stage")
+    reached = (
+        page_views(browser, location)
+        .filter(F.col("click_id") != "")
+        .select(hour, stage, "click_id")
+        .filter(F.col("stage").isin("product", "confirmation"))
+        .distinct()
+        .groupBy("hr")
+        .agg(
+            F.count_if(F.col("stage") == "product").alias("product_sessions"),
+            F.count_if(F.col("stage") == "confirmation").alias("confirmed_sessions"),
+        )
+    )
+    return (
+        browser.select(hour)
+        .distinct()
+        .join(reached, "hr", "left")
+        .fillna(0, ["product_sessions", "confirmed_sessions"])
+        .withColumn("conversion_rate", F.try_divide("confirmed_sessions", "product_sessions"))
+        .orderBy("hr")
+    )

@@ -50,12 +50,13 @@ def refresh_purchases(
 
 
 def refresh_hourly_events(core: DataFrame, old: DataFrame, new_core: DataFrame) -> DataFrame:
-    """Hourly counts after recounting every event hour that ``new_core`` rows touch."""
+    """Hourly counts after recounting every event hour that ``new_core`` rows
+    touch; an hour that no longer has events loses its row."""
     touched = new_core.select(hour_of("event_timestamp").alias("hr")).distinct()
     recount = hourly_events(
         core.withColumn("hr", hour_of("event_timestamp")).join(touched, "hr", "left_semi").drop("hr")
     )
-    return upsert(old, recount, ["hr"])
+    return replace_groups(old, recount, touched, "hr")
 
 
 def new_core_rows(

@@ -161,8 +161,10 @@ UNZIPPED_SCHEMA = (
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Yield every line of every member of each archive, in bounded batches.
 
-    A member without lines yields one row with a NULL line and line number 0,
-    so that it still appears in the listing.
+    Only a line feed ends a line; a carriage return before it is left out.  A
+    member without lines yields one row without line number and text, so that
+    it still appears in the listing, and a file that is no zip archive yields
+    one row with nothing but its path.
     """
     buf: dict[str, list] = {name: [] for name in _UNZIPPED.names}
 
@@ -184,20 +186,23 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         contents = batch.column("content")
         for i, path in enumerate(paths):
             data = contents[i].as_py()
+            if data is None or not zipfile.is_zipfile(io.BytesIO(data)):
+                add(path, None, None, None, None)
+                continue
             with zipfile.ZipFile(io.BytesIO(data)) as archive:
                 for info in archive.infolist():
                     if info.is_dir():
                         continue
-                    text = archive.read(info).decode("utf-8")
-                    lines = text.split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    if not lines:
-                        add(path, info.filename, info.file_size, 0, None)
-                    for no, line in enumerate(lines, start=1):
-                        add(path, info.filename, info.file_size, no, line.rstrip("\r"))
-                        if len(buf["line"]) >= _LINE_BATCH:
-                            yield flush()
+                    no = 0
+                    with archive.open(info) as member:
+                        for no, line in enumerate(member, start=1):
+                            ended = line.removesuffix(b"\n")
+                            text = ended.removesuffix(b"\r") if ended != line else line
+                            add(path, info.filename, info.file_size, no, text.decode("utf-8", "replace"))
+                            if len(buf["line"]) >= _LINE_BATCH:
+                                yield flush()
+                    if no == 0:
+                        add(path, info.filename, info.file_size, None, None)
             if len(buf["line"]) >= _LINE_BATCH:
                 yield flush()
     if buf["line"]:
@@ -220,13 +225,21 @@ def read_archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     return archives_from_files(files)
 
 
+def archive_scan(archives: DataFrame) -> DataFrame:
+    """Every line of every member of zip archives given as ``archive_path`` and
+    ``content``, with its member's uncompressed size and its number."""
+    files = archives.select(F.col("archive_path").alias("path"), "content")
+    return files.mapInArrow(_unzip, UNZIPPED_SCHEMA)
+
+
 def archives_from_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(listing, lines)`` from a ``binaryFile`` DataFrame (batch or stream)."""
     unzipped = files.select("path", "content", "modificationTime").mapInArrow(
         _unzip_with_time, UNZIPPED_SCHEMA + ", modified_at TIMESTAMP_NTZ"
     )
     listing = (
-        unzipped.groupBy("archive_path", "member")
+        unzipped.filter(F.col("member").isNotNull())
+        .groupBy("archive_path", "member")
         .agg(F.max("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
     )
     lines = unzipped.filter(F.col("line_no") > 0).select(

@@ -10,7 +10,6 @@ file).
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +30,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.replace("file://", "").replace("file:", ""))
-
-
 def scan_table(
     spark: SparkSession,
     name: str,
@@ -48,14 +41,11 @@ def scan_table(
     """Read a raw table from one or more locations, limited to load hours in
     ``[start, end)``.
 
-    Locations that do not exist yet (a table nobody appended to) are skipped.
+    A location that does not exist is an error, so that a mistyped folder
+    never reads as an empty table.
     """
     schema = schema or RAW_SCHEMAS[name]
-    paths = [p for p in locations if _exists(p)]
-    if paths:
-        df = spark.read.schema(schema).parquet(*paths)
-    else:
-        df = spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(*locations)
     if start is not None:
         df = df.filter(F.col(LOAD_HOUR) >= ntz(start))
     if end is not None:

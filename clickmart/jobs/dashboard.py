@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmart.config import max_rows_per_task
 from clickmart.jobs.common import purchases_from_dir, raw_feeds
 from clickmart.operators import dashboard as ops
-from clickmart.operators import paths
+from clickmart.operators import paths, users
 
 # The dashboard's sample filter: two weeks of confirmations on Chrome and
 # Safari mobile devices from two sources.
@@ -97,3 +98,21 @@ def hourly_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed sessions over sessions with a product view, by event hour."""
     feeds = raw_feeds(spark, data_dir)
     return paths.hourly_conversion_rate(feeds.browser, feeds.location)
+
+
+def session_funnel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-type paths that lead to a confirmation, by acquisition source."""
+    feeds = raw_feeds(spark, data_dir)
+    return paths.session_funnel_paths(feeds.browser, feeds.location, max_rows_per_task(spark))
+
+
+def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders credited to the sources that brought their users to the shop."""
+    feeds = raw_feeds(spark, data_dir)
+    return users.order_attribution(_p(spark, data_dir), feeds.browser, feeds.location, feeds.device)
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who come back in the weeks after their first visit."""
+    feeds = raw_feeds(spark, data_dir)
+    return users.weekly_retention(feeds.browser, feeds.device)

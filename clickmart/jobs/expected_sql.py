@@ -716,3 +716,77 @@ SELECT file_key_date, table_name, sum(cnt) AS cnt FROM (
 ) WHERE file_key_date >= {_FEED_DAY} AND file_key_date < {_FEED_DAY} + INTERVAL 1 DAY
 GROUP BY 1, 2 HAVING sum(cnt) > 0""",
 )
+
+SESSION_FUNNEL_PATHS_SQL = f"""
+WITH views AS (
+  SELECT br.click_id, br.event_timestamp, br.event_id, coalesce(lo.page_url_path, '') AS page_url_path,
+         coalesce(lo.utm_source, '') AS utm_source
+  FROM raw_browser_events br JOIN raw_location_events lo ON lo.event_id = br.event_id
+  WHERE br.click_id <> '' AND lo.page_url_path <> ''
+), typed AS (
+  SELECT *, {page_type_sql('page_url_path')} AS type,
+         row_number() OVER (PARTITION BY click_id ORDER BY event_timestamp, event_id, page_url_path, utm_source) AS n
+  FROM views
+), steps AS (
+  SELECT *, lag(type) OVER (PARTITION BY click_id ORDER BY n) IS DISTINCT FROM type AS starts FROM typed
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE type = 'confirmation') OVER (
+              PARTITION BY click_id ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS path_no
+  FROM steps WHERE starts
+), session_paths AS (
+  SELECT click_id, string_agg(type, ' > ' ORDER BY n) AS path
+  FROM numbered GROUP BY click_id, path_no HAVING bool_or(type = 'confirmation')
+), sources AS (
+  SELECT click_id, coalesce(first(utm_source ORDER BY n) FILTER (WHERE utm_source <> ''), '') AS utm_source
+  FROM typed GROUP BY click_id
+)
+SELECT utm_source, path, count(*) AS times, count(DISTINCT click_id) AS sessions,
+       row_number() OVER (PARTITION BY utm_source ORDER BY count(*) DESC, path) AS rank
+FROM session_paths JOIN sources USING (click_id) GROUP BY utm_source, path"""
+
+ORDER_ATTRIBUTION_SQL = f"""
+WITH orders AS (
+  SELECT DISTINCT click_id, confirmation_time FROM ({PURCHASES_SQL}) WHERE click_id <> ''
+), users AS (
+  SELECT click_id, min(user_domain_id) AS user_id FROM raw_device_events WHERE user_domain_id <> '' GROUP BY click_id
+), touches AS (
+  SELECT br.click_id, min((br.event_timestamp, br.event_id, lo.utm_source)) AS t
+  FROM raw_browser_events br JOIN raw_location_events lo ON lo.event_id = br.event_id
+  WHERE br.click_id <> '' AND lo.utm_source <> '' GROUP BY br.click_id
+), user_touches AS (
+  SELECT click_id, t[1] AS at, t[3] AS utm_source, coalesce('user ' || user_id, 'session ' || click_id) AS person
+  FROM touches LEFT JOIN users USING (click_id)
+), user_orders AS (
+  SELECT click_id, confirmation_time, coalesce('user ' || user_id, 'session ' || click_id) AS person
+  FROM orders LEFT JOIN users USING (click_id)
+), pairs AS (
+  SELECT o.click_id, o.confirmation_time, coalesce(t.utm_source, '') AS utm_source,
+         row_number() OVER (PARTITION BY o.click_id, o.confirmation_time ORDER BY t.at, t.click_id) AS n,
+         count(*) OVER (PARTITION BY o.click_id, o.confirmation_time) AS touches
+  FROM user_orders o LEFT JOIN user_touches t ON t.person = o.person AND t.at <= o.confirmation_time
+)
+SELECT utm_source, count(*) FILTER (WHERE n = 1) AS first_touch_orders,
+       count(*) FILTER (WHERE n = touches) AS last_touch_orders, sum(1.0::DOUBLE / touches) AS linear_orders
+FROM pairs GROUP BY utm_source"""
+
+WEEKLY_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT de.user_domain_id, date_trunc('week', br.event_timestamp)::DATE AS week
+  FROM raw_browser_events br JOIN raw_device_events de ON de.click_id = br.click_id
+  WHERE br.click_id <> '' AND de.user_domain_id <> ''
+), users AS (
+  SELECT user_domain_id, min(week) AS cohort_week FROM active GROUP BY user_domain_id
+), cohorts AS (
+  SELECT cohort_week, count(*) AS cohort_users FROM users GROUP BY cohort_week
+), weeks AS (
+  SELECT cohort_week, cohort_users, unnest(range(0, (
+           (SELECT date_trunc('week', max(event_timestamp))::DATE FROM raw_browser_events) - cohort_week) // 7 + 1
+         ))::INT AS week_no
+  FROM cohorts
+)
+SELECT cohort_week, week_no, cohort_users, count(user_domain_id) AS active_users,
+       count(user_domain_id) / cohort_users AS retention
+FROM weeks LEFT JOIN (
+  SELECT user_domain_id, cohort_week, ((week - cohort_week) // 7)::INT AS week_no FROM active JOIN users USING (user_domain_id)
+) USING (cohort_week, week_no)
+GROUP BY cohort_week, week_no, cohort_users"""

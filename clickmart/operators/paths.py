@@ -3,13 +3,13 @@ left behind."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.pages import CART_PATH, CONFIRMATION_PATH, FUNNEL_STAGES, page_type
 from clickmart.functions.times import hour_of
 from clickmart.operators.purchases import KEY, session_order
-from clickmart.operators.sessions import lead_in_session, slice_sessions
+from clickmart.operators.sessions import lead_in_session, min_after_in_session, slice_sessions
 
 
 def page_transitions(
@@ -97,3 +97,52 @@ def hourly_conversion_rate(browser: DataFrame, location: DataFrame) -> DataFrame
         .withColumn("conversion_rate", F.try_divide("confirmed_sessions", "product_sessions"))
         .orderBy("hr")
     )
+
+
+def session_funnel_paths(browser: DataFrame, location: DataFrame, max_rows: int) -> DataFrame:
+    """Page-type paths up to each confirmation, ranked per acquisition source.
+
+    Views of one type in a row are one step.  A path starts with the session
+    or after its previous confirmation; steps after the last confirmation form
+    none and are dropped before paths are put together.  Sessions count for
+    their first non-empty source.  Ranking reads one row per distinct path.
+    """
+    text = lambda name: F.coalesce(name, F.lit("")).alias(name)
+    views = (
+        browser.filter(F.col(KEY) != "")
+        .select(KEY, "event_id", "event_timestamp")
+        .join(location.select("event_id", text("page_url_path"), text("utm_source")), "event_id")
+        .filter(F.col("page_url_path") != "")
+    )
+    names = ["event_timestamp", "event_id", "page_url_path", "utm_source"]
+    place = F.struct(*names)
+    sources = views.groupBy(KEY).agg(
+        F.min_by("utm_source", F.when(F.col("utm_source") != "", place)).alias("_source")
+    )
+    order = [F.col(name) for name in names]
+    rows, sliced = slice_sessions(
+        views.withColumn("_type", page_type("page_url_path")), KEY, "event_timestamp", max_rows
+    )
+    # The last view of a run stands for the step.
+    steps = lead_in_session(rows, KEY, order, "_type", 1, None, "_next", sliced).filter(
+        ~F.col("_type").eqNullSafe(F.col("_next"))
+    )
+    confirmed = F.when(F.col("_type") == "confirmation", place)
+    steps = min_after_in_session(
+        steps.withColumn("_here", confirmed), KEY, order, "_here", "_later", sliced
+    ).withColumn("_end", F.coalesce("_here", "_later"))
+    in_order = F.array_sort(F.collect_list(F.struct(*names, "_type")))
+    counted = (
+        steps.filter(F.col("_end").isNotNull())
+        .groupBy(KEY, "_end")
+        .agg(F.array_join(F.transform(in_order, lambda step: step["_type"]), " > ").alias("path"))
+        .groupBy(KEY, "path")
+        .agg(F.count(F.lit(1)).alias("_times"))
+    )
+    best_first = Window.partitionBy("utm_source").orderBy(F.desc("times"), "path")
+    return (
+        counted.join(sources, KEY)
+        .groupBy(F.coalesce("_source", F.lit("")).alias("utm_source"), "path")
+        .agg(F.sum("_times").alias("times"), F.count(F.lit(1)).alias("sessions"))
+        .withColumn("rank", F.row_number().over(best_first).cast("long"))
+    )

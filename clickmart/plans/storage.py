@@ -50,8 +50,8 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, False).close()
 
 
-def new_batch_id() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_batch_id(name: str | None = None) -> str:
+    return f"{time.time_ns():020d}-{name or uuid.uuid4().hex[:8]}"
 
 
 class VersionedTable:
@@ -103,26 +103,33 @@ class VersionedTable:
             df = df.filter(F.col(LOAD_HOUR) >= F.lit(start).cast("timestamp_ntz"))
         if end is not None:
             df = df.filter(F.col(LOAD_HOUR) < F.lit(end).cast("timestamp_ntz"))
-        claimed = [b for b, m in live if m == "hours"]
-        if claimed:
-            claims = (
-                self.spark.read.schema(
-                    StructType([StructField(LOAD_HOUR, self.schema[LOAD_HOUR].dataType),
-                                StructField(BATCH, StringType())])
-                )
-                .option("basePath", f"{self.root}/_claims")
-                .parquet(*[f"{self.root}/_claims/{BATCH}={b}" for b in claimed])
-                .groupBy(LOAD_HOUR)
-                .agg(F.max(BATCH).alias("_since"))
-            )
+        claims = self.replaced_hours()
+        if claims is not None:
             # One row per replaced hour: a small table.
             df = df.join(F.broadcast(claims), LOAD_HOUR, "left").filter(
                 F.col("_since").isNull() | (F.col(BATCH) >= F.col("_since"))
             ).drop("_since")
         return df.select(*self.schema.fieldNames())
 
+    def replaced_hours(self) -> DataFrame | None:
+        """Each load hour that a batch replaced, with the latest such batch
+        (``_since``); None when there is none."""
+        claimed = [b for b, m in self._live() if m == "hours"]
+        if not claimed:
+            return None
+        schema = StructType(
+            [StructField(LOAD_HOUR, self.schema[LOAD_HOUR].dataType), StructField(BATCH, StringType())]
+        )
+        return (
+            self.spark.read.schema(schema)
+            .option("basePath", f"{self.root}/_claims")
+            .parquet(*[f"{self.root}/_claims/{BATCH}={b}" for b in claimed])
+            .groupBy(LOAD_HOUR)
+            .agg(F.max(BATCH).alias("_since"))
+        )
+
     def read_batch(self, batch_id: str) -> DataFrame:
-        """Rows written by one batch."""
+        """Rows written by one batch, committed or not."""
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{BATCH}={batch_id}")
 
     def exists(self) -> bool:
@@ -147,36 +154,38 @@ class VersionedTable:
         _touch(self.spark, f"{self.root}/_commits/{batch_id}.{mode}")
         return batch_id
 
-    def append(self, df: DataFrame, batch_id: str | None = None) -> str:
-        """Add ``df`` as a new batch.  A caller-chosen ``batch_id`` makes the
-        append idempotent: a batch already committed under it is not written
-        again, and a half-written one is written afresh under a new folder."""
-        if batch_id is not None:
-            for done, _ in self.commits():
-                if done == batch_id or done.startswith(batch_id + "."):
-                    return done
-        folder = batch_id or new_batch_id()
-        if batch_id is not None:
-            folder = f"{batch_id}"
-            if _list_names(self.spark, f"{self.root}/{BATCH}={folder}"):
-                folder = f"{batch_id}.{uuid.uuid4().hex[:8]}"
-                batch_id = folder
-        self._write_batch(df, folder)
-        return self._commit(folder, "append")
+    def committed(self, name: str) -> str | None:
+        """The committed batch written under ``name``, if there is one."""
+        return next((b for b, _ in self.commits() if b.endswith(f"-{name}")), None)
 
-    def replace_hours(self, df: DataFrame, hours: DataFrame) -> str:
-        """Replace every load hour in ``hours`` (one ``file_key_date`` column)
-        with the rows of ``df``, also hours for which ``df`` has no rows."""
-        batch_id = new_batch_id()
+    def write(self, df: DataFrame, name: str | None = None) -> str:
+        """Write a batch that no reader sees until it is committed."""
+        batch_id = new_batch_id(name)
         self._write_batch(df, batch_id)
+        return batch_id
+
+    def commit(self, batch_id: str, hours: DataFrame | None = None) -> str:
+        """Add a written batch to the table.  With ``hours`` (one
+        ``file_key_date`` column), it replaces what those load hours held, also
+        where it has no rows for them."""
+        if hours is None:
+            return self._commit(batch_id, "append")
         hours.select(LOAD_HOUR).distinct().write.mode("errorifexists").parquet(
             f"{self.root}/_claims/{BATCH}={batch_id}"
         )
         return self._commit(batch_id, "hours")
 
+    def append(self, df: DataFrame, batch_id: str | None = None) -> str:
+        """Add ``df`` as a new batch.  A caller-chosen ``batch_id`` makes the
+        append idempotent: a batch committed under it is not written again."""
+        done = self.committed(batch_id) if batch_id else None
+        return done or self.commit(self.write(df, batch_id))
+
+    def replace_hours(self, df: DataFrame, hours: DataFrame) -> str:
+        """Replace every load hour in ``hours`` with the rows of ``df``."""
+        return self.commit(self.write(df), hours)
+
     def replace_all(self, df: DataFrame) -> str:
         """Replace the whole table.  ``df`` may read this table: the new batch
         goes to a new folder and becomes visible only when committed."""
-        batch_id = new_batch_id()
-        self._write_batch(df, batch_id)
-        return self._commit(batch_id, "full")
+        return self._commit(self.write(df), "full")

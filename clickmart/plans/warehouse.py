@@ -8,12 +8,14 @@ in ``history_dir``) plus the batches the loader appends under
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 from clickmart.plans.storage import VersionedTable
 from clickmart.schemas import (
     CORE_SCHEMA,
     HOURLY_EVENTS_SCHEMA,
+    LOAD_HOUR,
     PRODUCT_PURCHASE_SCHEMA,
     PURCHASE_SCHEMA,
     RAW_MONITORING_SCHEMA,
@@ -37,6 +39,10 @@ MISSING_SCHEMA = StructType(
         StructField("feed", StringType()),
     ]
 )
+STORE_HOUR_SCHEMA = StructType(
+    [StructField("base", StringType()), StructField("hour", TimestampNTZType())]
+)
+WAITING_SCHEMA = StructType([*STORE_HOUR_SCHEMA.fields, StructField("reason", StringType())])
 MART_SCHEMAS = {
     "purchases": PURCHASE_SCHEMA,
     "purchases_by_product": PRODUCT_PURCHASE_SCHEMA,
@@ -55,14 +61,19 @@ class Warehouse:
         return VersionedTable(self.spark, f"{self.root}/raw/{table}", RAW_SCHEMAS[table], hourly=True)
 
     def read_raw(self, table: str, start: str | None = None, end: str | None = None) -> DataFrame:
-        """Delivered history plus loaded batches of one raw table."""
+        """Delivered history plus loaded batches of one raw table.  A load hour
+        that a load replaced has lost its delivered rows too."""
         loaded = self.raw_table(table).read(start, end)
         if not self.history_dir:
             return loaded
         history = scan_table(
             self.spark, table, [table_path(self.history_dir, table)], start, end
         )
-        return history.unionByName(loaded)
+        replaced = self.raw_table(table).replaced_hours()
+        if replaced is not None:
+            # One row per replaced hour: a small table.
+            history = history.join(F.broadcast(replaced), LOAD_HOUR, "left_anti")
+        return loaded.unionByName(history)
 
     def raw_tables(self) -> dict[str, DataFrame]:
         return {t: self.read_raw(t) for t in RAW_TABLES}
@@ -83,3 +94,20 @@ class Warehouse:
     @property
     def missing(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/reports/missing_files", MISSING_SCHEMA)
+
+    @property
+    def waiting(self) -> VersionedTable:
+        """Stores' hours that a stream could not load yet, each with its reasons."""
+        return VersionedTable(self.spark, f"{self.root}/reports/waiting", WAITING_SCHEMA)
+
+    @property
+    def streamed(self) -> VersionedTable:
+        """Stores' hours that a stream has loaded."""
+        return VersionedTable(self.spark, f"{self.root}/progress/streamed", STORE_HOUR_SCHEMA)
+
+    @property
+    def unfinished(self) -> VersionedTable:
+        """Load hours whose rows are in raw tables while core and the marts may
+        not have followed yet."""
+        schema = StructType([StructField(LOAD_HOUR, TimestampNTZType())])
+        return VersionedTable(self.spark, f"{self.root}/progress/unfinished", schema)

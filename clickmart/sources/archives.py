@@ -11,6 +11,7 @@ the load and runs one archive at a time inside the tasks.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmart.config import ensure_checkpoint_dir
 from clickmart.functions.times import ntz
 from clickmart.schemas import FEED_TABLES, FEEDS
 
@@ -209,22 +211,6 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def read_archives(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Read every ``*.zip`` under ``root``; returns ``(listing, lines)``.
-
-    Each archive is one row of the ``binaryFile`` source, so archives are read
-    in parallel, one task per file split; zips are not splittable, so an
-    archive is the unit of parallelism.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-    )
-    return archives_from_files(files)
-
-
 def archive_scan(archives: DataFrame) -> DataFrame:
     """Every line of every member of zip archives given as ``archive_path`` and
     ``content``, with its member's uncompressed size and its number."""
@@ -232,39 +218,56 @@ def archive_scan(archives: DataFrame) -> DataFrame:
     return files.mapInArrow(_unzip, UNZIPPED_SCHEMA)
 
 
-def archives_from_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(listing, lines)`` from a ``binaryFile`` DataFrame (batch or stream)."""
-    unzipped = files.select("path", "content", "modificationTime").mapInArrow(
-        _unzip_with_time, UNZIPPED_SCHEMA + ", modified_at TIMESTAMP_NTZ"
-    )
-    listing = (
-        unzipped.filter(F.col("member").isNotNull())
-        .groupBy("archive_path", "member")
-        .agg(F.max("size_bytes").alias("size_bytes"), F.max("modified_at").alias("modified_at"))
-    )
-    lines = unzipped.filter(F.col("line_no") > 0).select(
-        "archive_path", "member", "line_no", "line"
-    )
-    return listing, lines
-
+def archives_between(archives: DataFrame, first_hour: str, last_hour: str) -> DataFrame:
+    """Archives whose path names a load hour in ``[first_hour, last_hour]``."""
+    hour = path_parts(F.col("archive_path"))["load_hour"]
+    return archives.filter(hour.between(ntz(first_hour), ntz(last_hour)))
 
-_UNZIPPED_TIMED = _UNZIPPED.append(pa.field("modified_at", pa.timestamp("us")))
 
+def unzipped(archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(listing, lines)`` of zip archives given as ``archive_path``,
+    ``modified_at`` and ``content``.
 
-def _unzip_with_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        times = dict(
-            zip(
-                batch.column("path").to_pylist(),
-                batch.column("modificationTime").cast(pa.timestamp("us")).to_pylist(),
-            )
-        )
-        single = pa.RecordBatch.from_arrays(
-            [batch.column("path"), batch.column("content")], names=["path", "content"]
-        )
-        for out in _unzip(iter([single])):
-            paths = out.column("archive_path").to_pylist()
-            stamp = pa.array([times[p] for p in paths], type=pa.timestamp("us"))
-            yield pa.RecordBatch.from_arrays(
-                list(out.columns) + [stamp], schema=_UNZIPPED_TIMED
-            )
+    Each archive is opened once; what is in it goes to the shared folder.  A
+    file that is no zip archive is listed without member and size.
+    """
+    ensure_checkpoint_dir(archives.sparkSession)
+    scan = archive_scan(archives).checkpoint()
+    members = scan.select("archive_path", "member", "size_bytes").distinct()
+    listing = members.join(archives.select("archive_path", "modified_at"), "archive_path")
+    return listing, scan.filter(F.col("line_no") > 0).select("archive_path", "member", "line_no", "line")
+
+
+def _hour_folders(spark: SparkSession, base: str, first_hour: str, last_hour: str) -> list[str]:
+    """Existing folders of the load hours in ``[first_hour, last_hour]``."""
+    hour, last = dt.datetime.fromisoformat(first_hour), dt.datetime.fromisoformat(last_hour)
+    found = []
+    while hour <= last:
+        folder = f"{base.rstrip('/')}/{hour:year=%Y/month=%m/day=%d/hour=%H}"
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += [status.getPath().toString() for status in files.globStatus(path) or []]
+        hour += dt.timedelta(hours=1)
+    return found
+
+
+def read_archives(
+    spark: SparkSession, base: str, first_hour: str | None = None, last_hour: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``(listing, lines)`` of the ``*.zip`` files under ``base``, a store's
+    folder or a pattern such as ``bucket/clickstream/*``.
+
+    With a range of hours, only those hours' folders are listed and read.  An
+    archive is one row of the ``binaryFile`` source and the unit of parallelism.
+    """
+    folders = [base] if first_hour is None else _hour_folders(spark, base, first_hour, last_hour)
+    if not folders:
+        return spark.createDataFrame([], LISTING_SCHEMA), spark.createDataFrame([], LINES_SCHEMA)
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", "true")
+        .load(folders)
+    )
+    modified = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
+    return unzipped(files.select(F.col("path").alias("archive_path"), modified, "content"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import json
 import zipfile
@@ -12,14 +13,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickmart.config import new_work_dir
-from clickmart.jobs import dashboard, ingestion, purchase
+from clickmart.jobs import dashboard, ingestion, maintenance, purchase
+from clickmart.operators.core import core_events_incremental
 from clickmart.operators.dashboard import products_bought_together
+from clickmart.operators.purchases import purchases
+from clickmart.plans import pipeline
+from clickmart.plans.ingest import LoadError, LoadPlan, load_hours, plan_load
 from clickmart.plans.pipeline import run_hours
 from clickmart.plans.warehouse import Warehouse
 from clickmart.schemas import RAW_SCHEMAS, RAW_TABLES
 from clickmart.sources.archives import archive_scan
 from clickmart.sources.feeds import parse_feed, with_line_status
-from clickmart.streaming.sessions import loader
+from clickmart.streaming.sessions import archive_loader, loader
 from tests.conftest import assert_same_rows, data_dir
 
 BASE = "https://storage.example.net/clickstream/store-{}"
@@ -143,6 +148,77 @@ def test_stream_loads_stores_and_hours_in_any_order(spark, warehouse):
     assert warehouse.core.read().count() == 12
 
 
+def test_a_failed_count_leaves_raw_tables_unchanged(spark, warehouse):
+    hour = ("2026-03-31 05:00:00",) * 2
+    load_hours(warehouse, plan_load(*frames(spark, visit("001", 5, "old", BOUGHT)), *hour))
+
+    class Lossy(LoadPlan):
+        def rows(self, table):
+            return super().rows(table).limit(1)
+
+    plan = plan_load(*frames(spark, visit("001", 5, "new", BOUGHT)), *hour)
+    with pytest.raises(LoadError):
+        load_hours(warehouse, Lossy(**vars(plan)), replace=True)
+    for table in ("raw_browser_events", "raw_geo_events"):
+        assert {r.click_id for r in warehouse.read_raw(table).collect()} == {"old"}
+
+
+def test_an_interrupted_refresh_is_made_up_for(spark, warehouse, monkeypatch):
+    hour = ("2026-03-31 05:00:00",) * 2
+    run_hours(warehouse, *frames(spark, visit("001", 5, "old", BOUGHT)), *hour)
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, "refresh_purchases", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run_hours(warehouse, *frames(spark, visit("001", 5, "new", ["/home"])), *hour, retract=True)
+    run_hours(warehouse, *frames(spark, visit("001", 5, "new", ["/home"])), *hour, retract=True)
+    assert warehouse.mart("purchases").read().count() == 0
+    assert warehouse.unfinished.read().count() == 0
+
+
+def zipped(spark, listing, lines):
+    """The archives that hold the given lines."""
+    found = {}
+    for archive_path, member, _ in listing:
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as archive:
+            archive.writestr(member, "\n".join(line for p, _, _, line in lines if p == archive_path))
+        found[archive_path] = data.getvalue()
+    rows = [(p, dt.datetime(2026, 3, 31), content) for p, content in found.items()]
+    return spark.createDataFrame(rows, "archive_path STRING, modified_at TIMESTAMP_NTZ, content BINARY")
+
+
+def test_archives_stream_in_any_order(spark, warehouse):
+    process = archive_loader(warehouse, "2026-03-31 05:00:00", "2026-03-31 06:00:00")
+    late, other, damaged = visit("001", 5, "a", BOUGHT), visit("002", 6, "b", BOUGHT), visit("003", 6, "c", BOUGHT)
+    damaged[1][0] = (*damaged[1][0][:3], "{")  # damaged on purpose
+    first = zipped(spark, *other).unionByName(zipped(spark, *damaged))
+    for number, batch in [(0, first), (1, zipped(spark, *late)), (1, zipped(spark, *late))]:
+        process(batch, number)
+    assert sorted(r.click_id for r in warehouse.mart("purchases").read().collect()) == ["a", "b"]
+    assert warehouse.core.read().count() == 8
+    waiting = {(r.base[-3:], r.hour.hour, r.reason) for r in warehouse.waiting.read().collect()}
+    assert ("003", 6, "malformed") in waiting and ("002", 5, "missing geo") in waiting
+    assert not any(w[:2] in {("001", 5), ("002", 6)} for w in waiting)
+
+
+def test_reloading_a_corrected_day_equals_a_computation_from_scratch(spark):
+    folder = data_dir("sf0.001")
+    zips = spark.read.parquet(f"{folder}/feed_zips.parquet").filter(F.col("archive_path").contains("/day=15/"))
+    lines = with_line_status(archive_scan(zips).filter("line_no IS NOT NULL"))
+    corrected = F.to_date("file_key_date") == "2026-03-15"
+    raw = {
+        t: spark.read.parquet(f"{folder}/{t}.parquet").filter(~corrected).unionByName(parse_feed(lines, t))
+        for t in RAW_TABLES
+    }
+    core = core_events_incremental(
+        raw["raw_browser_events"], raw["raw_location_events"], raw["raw_geo_events"], raw["raw_device_events"], 10**6
+    )
+    expected = purchases(core, 10**6).collect()
+    assert_same_rows(
+        [tuple(r) for r in maintenance.reload_corrected_day(spark, folder).collect()], [tuple(r) for r in expected]
+    )
+
+
 def test_products_bought_together(spark):
     rows = [("s", 1, "/A?x=1"), ("s", 1, "/a"), ("s", 1, "/b"), ("t", 1, "/a"), ("t", 2, "/b"), ("", 1, "/a"), ("", 1, "/b")]
     table = spark.createDataFrame(rows, "click_id STRING, confirmation_time INT, page_url STRING")

@@ -35,6 +35,11 @@ def test_zip_archives_round_trip(spark, tmp_path):
         with zipfile.ZipFile(path, "a") as archive:
             archive.writestr(r["member"], body)
     got_listing, got_lines = read_archives(spark, str(root))
+    hour = "2026-03-31 05:00:00"
+    _, of_hour = read_archives(spark, f"{root}/clickstream/*", hour, hour)
+    in_hour = F.col("archive_path").contains("/day=31/hour=05/")
+    assert_same_rows([tuple(r) for r in of_hour.collect()], [tuple(r) for r in got_lines.filter(in_hour).collect()])
+    assert read_archives(spark, str(root), "2020-01-01 00:00:00", "2020-01-01 01:00:00")[0].count() == 0
     prefix = "file:" + str(root) + "/"
 
     def url(col):

@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from clickmart.config import new_work_dir
-from clickmart.jobs import dashboard, ingestion, maintenance, purchase
+from clickmart.jobs import dashboard, ingestion, maintenance, purchase, streams
 from clickmart.operators.core import core_events_incremental
 from clickmart.operators.dashboard import products_bought_together
 from clickmart.operators.purchases import purchases
@@ -219,6 +219,33 @@ def test_reloading_a_corrected_day_equals_a_computation_from_scratch(spark):
     )
 
 
+def is_record(line):
+    try:
+        return isinstance(json.loads(line), dict)
+    except ValueError:
+        return False
+
+
+def test_streamed_archives_equal_a_computation_from_scratch(spark):
+    folder = data_dir("sf0.001")
+    zips = spark.read.parquet(f"{folder}/feed_zips.parquet")
+    lines = archive_scan(zips).filter("archive_path LIKE '%/day=31/%'").collect()
+    found = {r.archive_path: True for r in lines}
+    for r in lines:
+        found[r.archive_path] &= r.member is not None and (r.line_no is None or is_record(r.line))
+    stores = {p.split("/year=")[0] for p in found}
+    hours = [[f"{s}/year=2026/month=03/day=31/hour={h:02d}/{f}_events.jsonl.zip" for f in ("browser", "device", "geo", "location")] for s in stores for h in range(24)]
+    ready = {p for paths in hours if all(found.get(p) for p in paths) for p in paths}
+    assert 0 < len(ready) < len(found)
+    loaded = with_line_status(archive_scan(zips.filter(F.col("archive_path").isin(*ready))).filter("line_no IS NOT NULL"))
+    raw = [
+        spark.read.parquet(f"{folder}/{t}.parquet").unionByName(parse_feed(loaded, t))
+        for t in ("raw_browser_events", "raw_location_events", "raw_geo_events", "raw_device_events")
+    ]
+    expected = core_events_incremental(*raw, 10**6).filter(F.to_date("file_key_date") == "2026-03-31").collect()
+    assert_same_rows([tuple(r) for r in streams.stream_archives(spark, folder).collect()], [tuple(r) for r in expected])
+
+
 def test_products_bought_together(spark):
     rows = [("s", 1, "/A?x=1"), ("s", 1, "/a"), ("s", 1, "/b"), ("t", 1, "/a"), ("t", 2, "/b"), ("", 1, "/a"), ("", 1, "/b")]
     table = spark.createDataFrame(rows, "click_id STRING, confirmation_time INT, page_url STRING")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickmart.functions.pages import CART_PATH, CONFIRMATION_PATH, FUNNEL_STAGES, page_type
 from clickmart.functions.times import hour_of
 from clickmart.operators.purchases import KEY, session_order
-from clickmart.operators.sessions import lead_in_session, min_after_in_session, slice_sessions
+from clickmart.operators.sessions import in_sessions, lead_in_session, min_after_in_session, split_sessions
 
 
 def page_transitions(
@@ -17,9 +17,12 @@ def page_transitions(
 ) -> DataFrame:
     """Counts of (page type, next page type) over every core row of every
     session; the last view of a session goes to ''."""
-    rows, sliced = slice_sessions(core, KEY, "event_timestamp", max_rows, session_rows)
-    nxt = lead_in_session(rows, KEY, session_order(), "page_url_path", 1, "", "_next", sliced)
-    return nxt.groupBy(
+
+    def with_next(rows: DataFrame, sliced: bool) -> DataFrame:
+        return lead_in_session(rows, KEY, session_order(), "page_url_path", 1, "", "_next", sliced)
+
+    parts = split_sessions(core, KEY, "event_timestamp", max_rows, session_rows)
+    return in_sessions(parts, with_next).groupBy(
         page_type("page_url_path").alias("from_type"), page_type("_next").alias("to_type")
     ).agg(F.count(F.lit(1)).alias("transitions"))
 
@@ -120,17 +123,19 @@ def session_funnel_paths(browser: DataFrame, location: DataFrame, max_rows: int)
         F.min_by("utm_source", F.when(F.col("utm_source") != "", place)).alias("_source")
     )
     order = [F.col(name) for name in names]
-    rows, sliced = slice_sessions(
-        views.withColumn("_type", page_type("page_url_path")), KEY, "event_timestamp", max_rows
-    )
-    # The last view of a run stands for the step.
-    steps = lead_in_session(rows, KEY, order, "_type", 1, None, "_next", sliced).filter(
-        ~F.col("_type").eqNullSafe(F.col("_next"))
-    )
-    confirmed = F.when(F.col("_type") == "confirmation", place)
-    steps = min_after_in_session(
-        steps.withColumn("_here", confirmed), KEY, order, "_here", "_later", sliced
-    ).withColumn("_end", F.coalesce("_here", "_later"))
+
+    def with_path_end(rows: DataFrame, sliced: bool) -> DataFrame:
+        # The last view of a run stands for the step.
+        steps = lead_in_session(rows, KEY, order, "_type", 1, None, "_next", sliced).filter(
+            ~F.col("_type").eqNullSafe(F.col("_next"))
+        )
+        confirmed = F.when(F.col("_type") == "confirmation", place)
+        steps = steps.withColumn("_here", confirmed)
+        steps = min_after_in_session(steps, KEY, order, "_here", "_next_end", sliced)
+        return steps.withColumn("_end", F.coalesce("_here", "_next_end"))
+
+    typed = views.withColumn("_type", page_type("page_url_path"))
+    steps = in_sessions(split_sessions(typed, KEY, "event_timestamp", max_rows), with_path_end)
     in_order = F.array_sort(F.collect_list(F.struct(*names, "_type")))
     counted = (
         steps.filter(F.col("_end").isNotNull())

@@ -21,19 +21,21 @@ into time slices (see :mod:`clickmart.operators.sessions`).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.config import ensure_checkpoint_dir
 from clickmart.functions.pages import CONFIRMATION_PATH, is_funnel_transition, page_type
-from clickmart.functions.skew import add_time_slice, hot_from_counts, salted_join
-from clickmart.functions.times import epoch_micros
-from clickmart.operators.sessions import lead_in_session, next_time_in_session
+from clickmart.operators.sessions import (
+    in_sessions,
+    lead_in_session,
+    min_after_in_session,
+    next_time_in_session,
+    split_sessions,
+)
 from clickmart.schemas import (
     CORE_COLUMNS,
-    LOAD_HOUR,
     PRODUCT_GRAIN,
     PURCHASE_ATTRIBUTES,
     PURCHASE_COLUMNS,
@@ -67,16 +69,6 @@ class PurchaseSteps:
     purchases: DataFrame
 
 
-def _session_counts(core: DataFrame) -> DataFrame:
-    us = epoch_micros("event_timestamp")
-    return core.groupBy(KEY).agg(
-        F.max((F.col("page_url_path") == F.lit(CONFIRMATION_PATH)).cast("int")).alias("_converts"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(us).alias("_min_us"),
-        F.max(us).alias("_max_us"),
-    )
-
-
 def detect_purchases(
     core: DataFrame, max_rows: int, session_rows: DataFrame | None = None
 ) -> PurchaseSteps:
@@ -87,26 +79,21 @@ def detect_purchases(
     by :func:`clickmart.operators.core.estimated_session_rows` when core is
     built on the fly; it only decides which sessions are sliced.
     """
-    core = core.select(*CORE_COLUMNS)
-    counts = _session_counts(core)
-    sizes = session_rows if session_rows is not None else counts.drop("_converts")
-    hot = hot_from_counts(sizes, max_rows)
-    sliced = not hot.isEmpty()
-    converting_keys = counts.filter(F.col("_converts") == 1).select(KEY)
+    parts = split_sessions(core.select(*CORE_COLUMNS), KEY, "event_timestamp", max_rows, session_rows)
+    found = [_detect(rows, sliced) for rows, sliced in parts]
+    together = lambda step: in_sessions([(getattr(f, step), False) for f in found], lambda rows, _: rows)
+    return PurchaseSteps(**{step.name: together(step.name) for step in fields(PurchaseSteps)})
 
+
+def _detect(rows: DataFrame, sliced: bool) -> PurchaseSteps:
+    confirmed = rows.filter(F.col("page_url_path") == CONFIRMATION_PATH).select(KEY).distinct()
     if sliced:
-        ensure_checkpoint_dir(core.sparkSession)
-        converting = salted_join(
-            core, converting_keys, KEY, hot, ["event_id", LOAD_HOUR], how="left_semi"
-        )
-        # Look-aheads read their input several times: write it once.
-        rows = add_time_slice(converting, KEY, hot, "event_timestamp").checkpoint(eager=True)
-    else:
-        converting = core.join(converting_keys, KEY, "left_semi")
-        rows = converting
+        # A subset of the large sessions, of which there are few.
+        confirmed = F.broadcast(confirmed)
+    converting = rows.join(confirmed, KEY, "left_semi")
     order = session_order()
 
-    next_page = lead_in_session(rows, KEY, order, "page_url_path", 1, "", "next_step", sliced)
+    next_page = lead_in_session(converting, KEY, order, "page_url_path", 1, "", "next_step", sliced)
     classified = next_page.withColumn("cur_type", page_type("page_url_path")).withColumn(
         "next_type", page_type("next_step")
     )
@@ -190,11 +177,11 @@ def purchases_strict(
     cart view comes after it, whatever lies between; several items can share a
     checkout and a session can have several.  All sessions count.
     """
-    from clickmart.operators.sessions import min_after_in_session, slice_sessions
+    parts = split_sessions(core.select(*CORE_COLUMNS), KEY, "event_timestamp", max_rows, session_rows)
+    return in_sessions(parts, _strict)
 
-    rows, sliced = slice_sessions(
-        core.select(*CORE_COLUMNS), KEY, "event_timestamp", max_rows, session_rows
-    )
+
+def _strict(rows: DataFrame, sliced: bool) -> DataFrame:
     order = session_order()
     rows = rows.withColumn("_path", F.lower("page_url_path"))
     rows = lead_in_session(rows, KEY, order, "page_url_path", 1, "", "_next", sliced)

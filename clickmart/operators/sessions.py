@@ -15,10 +15,14 @@ bound.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.functions.skew import HOT, SLICE
+from clickmart.config import ensure_checkpoint_dir
+from clickmart.functions.skew import HOT, SLICE, add_time_slice, hot_from_counts, hot_keys
 from clickmart.functions.times import epoch_micros
 
 
@@ -126,32 +130,41 @@ def next_time_in_session(
     return df.withColumn(out, F.least(F.col(out), F.col("_after"))).drop(us, "_is_target", "_after")
 
 
-def slice_sessions(
+def split_sessions(
     rows: DataFrame,
     key: str,
     time_col: str,
     max_rows: int,
     session_rows: DataFrame | None = None,
-) -> tuple[DataFrame, bool]:
-    """Prepare rows for session look-aheads.
-
-    Returns the rows and whether any session is too large for one task.  If
-    so, the rows gain ``_slice`` and ``_hot`` and are checkpointed to the
-    shared folder, since the stitching reads them more than once.
-    ``session_rows`` (key, _rows, _min_us, _max_us) may supply per-session
-    sizes computed more cheaply than counting ``rows``.
+) -> list[tuple[DataFrame, bool]]:
+    """Rows for session look-aheads, each part with whether it is sliced.
+
+    Ordinary sessions form one part and are read as they are.  Sessions too
+    large for one task, if there are any, form a second part with ``_slice`` and
+    ``_hot``; only these rows are written to the shared folder, since the
+    stitching reads them more than once.  ``session_rows`` (key, _rows, _min_us,
+    _max_us) may supply per-session sizes computed more cheaply than counting
+    ``rows``.
     """
-    from clickmart.config import ensure_checkpoint_dir
-    from clickmart.functions.skew import add_time_slice, hot_from_counts, hot_keys
-
+    ensure_checkpoint_dir(rows.sparkSession)
     if session_rows is not None:
         hot = hot_from_counts(session_rows, max_rows)
     else:
         hot = hot_keys(rows.select(key, time_col), key, max_rows, time_col)
+    # At most one row per max_rows rows; found once and read three times.
+    hot = hot.checkpoint(eager=True)
     if hot.isEmpty():
-        return rows, False
-    ensure_checkpoint_dir(rows.sparkSession)
-    return add_time_slice(rows, key, hot, time_col).checkpoint(eager=True), True
+        return [(rows, False)]
+    keys = F.broadcast(hot.select(key))
+    large = add_time_slice(rows.join(keys, key, "left_semi"), key, hot, time_col)
+    return [(rows.join(keys, key, "left_anti"), False), (large.checkpoint(eager=True), True)]
+
+
+def in_sessions(
+    parts: list[tuple[DataFrame, bool]], compute: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """``compute(rows, sliced)`` for each part of :func:`split_sessions`, together."""
+    return reduce(DataFrame.unionByName, [compute(*part).drop(SLICE, HOT) for part in parts])
 
 
 def min_after_in_session(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.skew import HOT, SLICE
 from clickmart.functions.times import epoch_micros
-from clickmart.operators.sessions import slice_sessions
+from clickmart.operators.sessions import in_sessions, split_sessions
 
 GAP_MINUTES = 30
 
@@ -25,11 +25,20 @@ def session_windows(views: DataFrame, max_rows: int, gap_minutes: int = GAP_MINU
 
     ``views`` needs ``click_id``, ``event_id`` and ``event_timestamp``.
     """
-    gap_us = gap_minutes * 60 * 1_000_000
     rows = views.select("click_id", "event_id", "event_timestamp").withColumn(
         "_us", epoch_micros("event_timestamp")
     )
-    rows, sliced = slice_sessions(rows, "click_id", "event_timestamp", max_rows)
+    parts = split_sessions(rows, "click_id", "event_timestamp", max_rows)
+    numbered = in_sessions(parts, lambda part, sliced: _number_windows(part, sliced, gap_minutes * 60 * 1_000_000))
+    return numbered.groupBy("click_id", "_window").agg(
+        F.min("event_timestamp").alias("window_start"),
+        (F.max("event_timestamp") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("window_end"),
+        F.count_distinct("event_id").alias("views"),
+    ).drop("_window")
+
+
+def _number_windows(rows: DataFrame, sliced: bool, gap_us: int) -> DataFrame:
+    """Add ``_window``, the number of each view's window in its session."""
     parts = ["click_id", SLICE] if sliced else ["click_id"]
     w = Window.partitionBy(*parts).orderBy("_us", "event_id")
     rows = rows.withColumn("_prev", F.lag("_us").over(w))
@@ -72,8 +81,4 @@ def session_windows(views: DataFrame, max_rows: int, gap_minutes: int = GAP_MINU
         rows = rows.join(F.broadcast(offsets), ["click_id", SLICE], "left").withColumn(
             "_window", F.col("_window") + F.coalesce("_offset", F.lit(0))
         )
-    return rows.groupBy("click_id", "_window").agg(
-        F.min("event_timestamp").alias("window_start"),
-        (F.max("event_timestamp") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("window_end"),
-        F.count_distinct("event_id").alias("views"),
-    ).drop("_window")
+    return rows.select("click_id", "event_id", "event_timestamp", "_window")

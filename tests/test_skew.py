@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from clickmart.functions.skew import hot_keys, salted_join
-from clickmart.jobs import monitoring, purchase, streams
+from clickmart.jobs import dashboard, monitoring, purchase, streams
 from clickmart.config import MAX_ROWS_PER_TASK_KEY
 from tests.conftest import assert_same_rows, data_dir
 
@@ -33,7 +33,7 @@ def test_salted_join_matches_plain_join(spark):
 
 def test_sliced_sessions_give_the_same_results(shared):
     folder = data_dir("sf0.001")
-    jobs = [purchase.purchases, purchase.purchases_strict, purchase.flag_purchases, monitoring.page_transitions]
+    jobs = [purchase.purchases, purchase.purchases_strict, purchase.flag_purchases, monitoring.page_transitions, dashboard.session_funnel_paths]
     plain = {job.__name__: _collect(job(shared, folder)) for job in jobs}
     shared.conf.set(MAX_ROWS_PER_TASK_KEY, "7")
     for job in jobs:

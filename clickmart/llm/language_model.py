@@ -6,9 +6,10 @@ filter once for every level it reaches.  A pair's count is then read back by
 asking for level after level until one is missing.
 
 The filter and the table of frequent words go to every worker, so both are
-bounded by construction: they hold what occurs at least once in every
-``1 / table_size`` of the corpus's words, of which there are ``table_size`` at
-most.  Rarer words are looked up with a join, where none of them can be hot.
+bounded by construction: with room for ``m`` entries they hold what makes up at
+least one in ``m`` of the corpus's words.  The room grows with the corpus, but
+only with its fourth root.  Rarer words are looked up with a join, where none of
+them can be hot.
 """
 
 from __future__ import annotations
@@ -37,13 +38,21 @@ FLUSH_WORDS = 1 << 21
 
 @dataclass(frozen=True)
 class Settings:
-    """``pair_weight`` is the share of probability that the pair count gets
-    when the word before is frequent; ``step`` is the ratio of two levels."""
+    """``table_size`` is the room for frequent words, and for frequent pairs,
+    in a corpus of up to ``table_words`` words.  ``pair_weight`` is the share of
+    probability that the pair count gets when the word before is frequent;
+    ``step`` is the ratio of two levels."""
 
     table_size: int = 1 << 21
+    table_words: int = 100_000_000
     pair_weight: float = 0.6
     step: float = 2**0.5
 
+    def room(self, tokens: int) -> float:
+        """Most entries of either table: 21 times ``table_size`` for 20
+        trillion words."""
+        return self.table_size * max(1.0, tokens / self.table_words) ** 0.25
+
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the texts' words, lower-cased in A-Z, each text followed by
@@ -196,7 +205,7 @@ def learn(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count the words and frequent word pairs of all texts of ``docs``."""
     counts = stored(count_hashes(docs, lambda texts: word_hashes(texts)[0]), "word-counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    threshold = max(1.0, tokens / settings.table_size)
+    threshold = max(1.0, tokens / settings.room(tokens))
     table = counts.filter(F.col("n") >= threshold).toPandas()
     words = FrequentWords(table["hash"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64))
     shared = docs.sparkSession.sparkContext.broadcast(words)

@@ -11,7 +11,8 @@ Modes:
 
 * ``append``: the batch's rows add to the table;
 * ``hours``: the batch replaces every load hour listed in its claim file
-  (``_claims/batch=<id>``), including hours for which it has no rows;
+  (``_claims/batch=<id>``), including hours for which it has no rows; a table
+  whose rows carry their store replaces one store's hour at a time;
 * ``full``: the batch replaces the whole table.
 
 Batch ids sort by commit time; a table has one writer at a time.
@@ -58,7 +59,8 @@ class VersionedTable:
     """A table of committed batches under ``root`` with a fixed ``schema``.
 
     ``hourly`` tables are partitioned by ``file_key_date`` inside each batch
-    and sorted by event time within it when ``sort_by`` is given.
+    and sorted by event time within it when ``sort_by`` is given.  Hours are
+    replaced by ``replace_by``: the load hour, alone or with further columns.
     """
 
     def __init__(
@@ -68,12 +70,14 @@ class VersionedTable:
         schema: StructType,
         hourly: bool = False,
         sort_by: list[str] | None = None,
+        replace_by: tuple[str, ...] = (LOAD_HOUR,),
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.hourly = hourly
         self.sort_by = sort_by or []
+        self.replace_by = list(replace_by)
 
     # -- commits ------------------------------------------------------------
     def commits(self) -> list[tuple[str, str]]:
@@ -105,26 +109,26 @@ class VersionedTable:
             df = df.filter(F.col(LOAD_HOUR) < F.lit(end).cast("timestamp_ntz"))
         claims = self.replaced_hours()
         if claims is not None:
-            # One row per replaced hour: a small table.
-            df = df.join(F.broadcast(claims), LOAD_HOUR, "left").filter(
+            if self.replace_by == [LOAD_HOUR]:
+                # One row per replaced hour: a small table.
+                claims = F.broadcast(claims)
+            df = df.join(claims, self.replace_by, "left").filter(
                 F.col("_since").isNull() | (F.col(BATCH) >= F.col("_since"))
             ).drop("_since")
         return df.select(*self.schema.fieldNames())
 
     def replaced_hours(self) -> DataFrame | None:
-        """Each load hour that a batch replaced, with the latest such batch
-        (``_since``); None when there is none."""
+        """Each load hour (and what else hours are replaced by) that a batch
+        replaced, with the latest such batch (``_since``); None when there is none."""
         claimed = [b for b, m in self._live() if m == "hours"]
         if not claimed:
             return None
-        schema = StructType(
-            [StructField(LOAD_HOUR, self.schema[LOAD_HOUR].dataType), StructField(BATCH, StringType())]
-        )
+        schema = StructType([*(self.schema[c] for c in self.replace_by), StructField(BATCH, StringType())])
         return (
             self.spark.read.schema(schema)
             .option("basePath", f"{self.root}/_claims")
             .parquet(*[f"{self.root}/_claims/{BATCH}={b}" for b in claimed])
-            .groupBy(LOAD_HOUR)
+            .groupBy(*self.replace_by)
             .agg(F.max(BATCH).alias("_since"))
         )
 
@@ -165,12 +169,12 @@ class VersionedTable:
         return batch_id
 
     def commit(self, batch_id: str, hours: DataFrame | None = None) -> str:
-        """Add a written batch to the table.  With ``hours`` (one
-        ``file_key_date`` column), it replaces what those load hours held, also
-        where it has no rows for them."""
+        """Add a written batch to the table.  With ``hours`` (the columns of
+        ``replace_by``), it replaces what those load hours held, also where it
+        has no rows for them."""
         if hours is None:
             return self._commit(batch_id, "append")
-        hours.select(LOAD_HOUR).distinct().write.mode("errorifexists").parquet(
+        hours.select(*self.replace_by).distinct().write.mode("errorifexists").parquet(
             f"{self.root}/_claims/{BATCH}={batch_id}"
         )
         return self._commit(batch_id, "hours")

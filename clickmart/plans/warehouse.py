@@ -2,7 +2,8 @@
 
 Raw tables are the delivered history (read-only, one Parquet table per feed
 in ``history_dir``) plus the batches the loader appends under
-``<root>/raw/<table>``.  Core, marts and load reports live beside them.
+``<root>/raw/<table>``, where each row also carries its store's archive base.
+Core, marts and load reports live beside them.
 """
 
 from __future__ import annotations
@@ -58,12 +59,17 @@ class Warehouse:
         self.history_dir = history_dir
 
     def raw_table(self, table: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/raw/{table}", RAW_SCHEMAS[table], hourly=True)
+        """Loaded rows of one raw table; a reload replaces only its own store's hours."""
+        schema = StructType([*RAW_SCHEMAS[table].fields, STORE_HOUR_SCHEMA["base"]])
+        return VersionedTable(
+            self.spark, f"{self.root}/raw/{table}", schema, hourly=True, replace_by=(LOAD_HOUR, "base")
+        )
 
     def read_raw(self, table: str, start: str | None = None, end: str | None = None) -> DataFrame:
-        """Delivered history plus loaded batches of one raw table.  A load hour
-        that a load replaced has lost its delivered rows too."""
-        loaded = self.raw_table(table).read(start, end)
+        """Delivered history plus loaded batches of one raw table.  Delivered
+        rows do not say which store they came from, so a load hour that any
+        store's reload replaced has lost all of them."""
+        loaded = self.raw_table(table).read(start, end).drop("base")
         if not self.history_dir:
             return loaded
         history = scan_table(
@@ -72,7 +78,7 @@ class Warehouse:
         replaced = self.raw_table(table).replaced_hours()
         if replaced is not None:
             # One row per replaced hour: a small table.
-            history = history.join(F.broadcast(replaced), LOAD_HOUR, "left_anti")
+            history = history.join(F.broadcast(replaced.select(LOAD_HOUR).distinct()), LOAD_HOUR, "left_anti")
         return loaded.unionByName(history)
 
     def raw_tables(self) -> dict[str, DataFrame]:

@@ -137,6 +137,16 @@ def test_marts_follow_a_corrected_reload(spark, warehouse):
     assert [r.cnt for r in warehouse.mart("hourly_events").read().collect()] == [1]
 
 
+def test_a_reload_keeps_the_rows_of_stores_that_are_not_ready(spark, warehouse):
+    hour = ("2026-03-31 05:00:00",) * 2
+    run_hours(warehouse, *frames(spark, visit("001", 5, "old", BOUGHT), visit("002", 5, "other", BOUGHT)), *hour)
+    listing, lines = visit("002", 5, "other", BOUGHT)
+    unready = (listing[:-1], lines)
+    run_hours(warehouse, *frames(spark, visit("001", 5, "new", BOUGHT), unready), *hour, retract=True)
+    assert {r.click_id for r in warehouse.read_raw("raw_browser_events").collect()} == {"new", "other"}
+    assert sorted(r.click_id for r in warehouse.mart("purchases").read().collect()) == ["new", "other"]
+
+
 def test_stream_loads_stores_and_hours_in_any_order(spark, warehouse):
     process = loader(warehouse, "2026-03-31 05:00:00", "2026-03-31 06:00:00")
     arrivals = [visit("001", 6, "a", BOUGHT), visit("002", 6, "b", BOUGHT), visit("001", 5, "c", BOUGHT)]

@@ -1,21 +1,23 @@
 """Language-model scores from a log-frequency Bloom filter.
 
 Counts of single words are exact.  Counts of word pairs are quantised to
-levels, each a constant factor above the last, and a pair is put into a Bloom
-filter once for every level it reaches.  A pair's count is then read back by
+levels, each a constant factor above the last, and a frequent pair is put into a
+Bloom filter once for every level it reaches.  Its count is then read back by
 asking for level after level until one is missing.
 
 The filter and the table of frequent words go to every worker, so both are
 bounded by construction: with room for ``m`` entries they hold what makes up at
 least one in ``m`` of the corpus's words.  The room grows with the corpus, but
-only with its fourth root.  Rarer words are looked up with a join, where none of
-them can be hot.
+only with its fourth root.  Rarer words and pairs are looked up with a join,
+where none of them can be hot; their counts have the same levels, so a score does
+not depend on where a pair is kept.
 """
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,7 +42,7 @@ FLUSH_WORDS = 1 << 21
 class Settings:
     """``table_size`` is the room for frequent words, and for frequent pairs,
     in a corpus of up to ``table_words`` words.  ``pair_weight`` is the share of
-    probability that the pair count gets when the word before is frequent;
+    probability that the pair count gets when the word before is known;
     ``step`` is the ratio of two levels."""
 
     table_size: int = 1 << 21
@@ -53,6 +55,10 @@ class Settings:
         trillion words."""
         return self.table_size * max(1.0, tokens / self.table_words) ** 0.25
 
+    @property
+    def odds(self) -> float:
+        return self.pair_weight / (1 - self.pair_weight)
+
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the texts' words, lower-cased in A-Z, each text followed by
@@ -76,10 +82,9 @@ def before(values: np.ndarray) -> np.ndarray:
     return np.concatenate((values[-1:], values[:-1]))
 
 
-def pair_hashes(words: np.ndarray) -> np.ndarray:
-    """Hash of each word with the one before it."""
-    first = before(words)
-    mixed = (first ^ (first >> np.uint64(29))) * MIX + words
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash of each word pair, different from the words' own."""
+    mixed = ((first ^ (first >> np.uint64(29))) + np.uint64(1)) * MIX + second
     return mixed ^ (mixed >> np.uint64(32))
 
 
@@ -144,18 +149,25 @@ class PairFilter:
         return np.where(found > 0, self.threshold * self.step ** (found - 1.0), 0.0)
 
 
-def count_hashes(docs: DataFrame, hashes: Callable[[list[str]], np.ndarray]) -> DataFrame:
-    """How often each of the texts' ``hashes`` occurs, counted in the tasks
-    before they are shuffled."""
+def count_hashes(docs: DataFrame, pairs: bool = False) -> DataFrame:
+    """How often each word (``hash``), or each pair of a word and the next one
+    (``first``, ``second``), occurs; counted in the tasks before the shuffle."""
+    names = ["first", "second"] if pairs else ["hash"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted(found):
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["hash", "n"])
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate(found)
+        if pairs:
+            first = before(words)
+            _, at, counts = np.unique(pair_hashes(first, words), return_index=True, return_counts=True)
+            values = [first[at], words[at]]
+        else:
+            *values, counts = np.unique(words, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(v.view(np.int64)) for v in values] + [pa.array(counts)], [*names, "n"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
         for part in (p for batch in batches for p in slices(batch)):
-            found.append(hashes(texts_of(part, "text")))
+            found.append(word_hashes(texts_of(part, "text"))[0])
             size += len(found[-1])
             if size >= FLUSH_WORDS:
                 yield counted(found)
@@ -163,7 +175,26 @@ def count_hashes(docs: DataFrame, hashes: Callable[[list[str]], np.ndarray]) ->
         if found:
             yield counted(found)
 
-    return docs.select("text").mapInArrow(run, "hash BIGINT, n BIGINT").groupBy("hash").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} BIGINT" for name in [*names, "n"])
+    return docs.select("text").mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def _with_word_counts(pairs: DataFrame, words: FrequentWords) -> DataFrame:
+    """``hash`` and ``n`` of each pair, and of both its words either the count
+    (``first_n``, ``second_n``) or, if rare, the hash (``first``, ``second``)."""
+    shared = pairs.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = [batch.column(i).to_numpy().view(np.uint64) for i in range(2)]
+            columns = [pa.array(pair_hashes(*both).view(np.int64)), batch.column(2)]
+            for word in both:
+                count = shared.value.find(word)
+                columns += [pa.array(word.view(np.int64), mask=count > 0), pa.array(count, mask=count == 0)]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "n", "first", "first_n", "second", "second_n"])
+
+    schema = "hash BIGINT, n BIGINT, first BIGINT, first_n BIGINT, second BIGINT, second_n BIGINT"
+    return pairs.mapInArrow(run, schema)
 
 
 def _build_filter(pairs: DataFrame, threshold: float, step: float) -> PairFilter:
@@ -193,31 +224,47 @@ def _build_filter(pairs: DataFrame, threshold: float, step: float) -> PairFilter
 
 @dataclass
 class LanguageModel:
-    counts: DataFrame
+    """``words`` and ``pairs`` hold what is frequent, ``rare`` the rest: words
+    with their count ``n``, pairs with their ``gain``."""
+
     tokens: int
     types: int
     words: FrequentWords
     pairs: PairFilter
+    rare: DataFrame
     settings: Settings
 
 
+def _rare_entries(counts: DataFrame, pairs: DataFrame, total: float, settings: Settings) -> DataFrame:
+    """``hash``, ``n`` and ``gain`` of rare words and pairs."""
+    for word in ("first", "second"):
+        count = f"{word}_n"
+        found = counts.select(F.col("hash").alias(word), F.col("n").alias(count))
+        missing = pairs.filter(F.col(count).isNull()).drop(count).join(found, word)
+        pairs = pairs.filter(F.col(count).isNotNull()).unionByName(missing)
+    level = F.floor(F.log("n") / math.log(settings.step) + 1e-9)
+    joint = F.pow(F.lit(settings.step), level) / F.col("first_n")
+    gain = F.log10(1 + settings.odds * joint * total / (F.col("second_n") + 1))
+    return counts.select("hash", "n", F.lit(0.0).alias("gain")).unionByName(
+        pairs.select("hash", F.lit(0).cast("long").alias("n"), gain.alias("gain"))
+    )
+
+
 def learn(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
-    """Count the words and frequent word pairs of all texts of ``docs``."""
-    counts = stored(count_hashes(docs, lambda texts: word_hashes(texts)[0]), "word-counts")
+    """Count the words and word pairs of all texts of ``docs``."""
+    counts = stored(count_hashes(docs), "word-counts")
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     threshold = max(1.0, tokens / settings.room(tokens))
     table = counts.filter(F.col("n") >= threshold).toPandas()
     words = FrequentWords(table["hash"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64))
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-
-    def frequent_pairs(texts):
-        # A pair is no more frequent than either of its words.
-        found, _ = word_hashes(texts)
-        frequent = shared.value.find(found) > 0
-        return pair_hashes(found)[frequent & before(frequent)]
-
-    pairs = count_hashes(docs, frequent_pairs).filter(F.col("n") >= threshold)
-    return LanguageModel(counts, tokens, types, words, _build_filter(pairs, threshold, settings.step), settings)
+    pairs = stored(_with_word_counts(count_hashes(docs, pairs=True), words), "pair-counts")
+    # The filter starts at a whole level.  A pair is no more frequent than either
+    # of its words, so the words of its pairs are all in the table.
+    lowest = settings.step ** math.ceil(math.log(threshold) / math.log(settings.step) - 1e-9)
+    is_frequent = F.col("n") >= lowest * (1 - 1e-9)
+    frequent = _build_filter(pairs.filter(is_frequent).select("hash", "n"), lowest, settings.step)
+    rare = _rare_entries(counts.filter(F.col("n") < threshold), pairs.filter(~is_frequent), float(tokens + types + 1), settings)
+    return LanguageModel(tokens, types, words, frequent, rare, settings)
 
 
 def scores(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tuple = ("doc_id",)) -> DataFrame:
@@ -225,10 +272,17 @@ def scores(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tupl
     (tokens seen in training), ``base_score`` (sum of the log10 add-one
     probabilities of its words) and ``score`` (the same with word pairs).
 
+    After a known word, a word's probability is the weighted mean of its own and
+    of the pair's share of the word before.  In logarithms, that is its own, plus
+    that of the weight, plus a gain if the pair was seen.  A text has as many
+    words after a known one as known words, as its end stands before its start.
+
     NULL and empty texts consist of their end alone.
     """
     total = float(model.tokens + model.types + 1)
-    weight = model.settings.pair_weight
+    odds = model.settings.odds
+    # Without rare entries, what is not found was never seen.
+    has_rare = model.pairs.threshold > 1
     shared = docs.sparkSession.sparkContext.broadcast((model.words, model.pairs))
 
     def compute():
@@ -238,35 +292,40 @@ def scores(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tupl
             found, starts = word_hashes(texts)
             count = words.find(found)
             history = before(count)
-            frequent = count > 0
-            single = np.where(frequent, (count + 1) / total, 1.0)
-            both = np.flatnonzero(frequent & (history > 0))
+            single = (count + 1) / total
+            hashes = pair_hashes(before(found), found)
+            both = np.flatnonzero((count > 0) & (history > 0))
             joint = np.zeros(len(found))
-            joint[both] = np.minimum(pairs.counts(pair_hashes(found)[both]) / history[both], 1.0)
-            # The join adds the probability of a rare word to its factor here.
-            blended = np.where(history > 0, 1 - weight, 1.0) * single + weight * joint
+            joint[both] = np.minimum(pairs.counts(hashes[both]) / history[both], 1.0)
+            gain = np.log10(1 + odds * joint / single)
             ends = np.append(starts[1:], len(found))
-            rare = np.split(found[~frequent].view(np.int64), np.cumsum(np.add.reduceat(~frequent, starts, dtype=np.int64))[:-1])
-            known = np.add.reduceat(frequent, starts, dtype=np.int64)
-            return [ends - starts, known, *(np.add.reduceat(np.log10(p), starts) for p in (single, blended)), rare]
+            missing = np.column_stack((count == 0, joint == 0)) & has_rare
+            sizes = np.add.reduceat(missing.sum(1), starts)
+            rare = np.split(np.column_stack((found, hashes))[missing].view(np.int64), np.cumsum(sizes)[:-1])
+            known = np.add.reduceat(count > 0, starts, dtype=np.int64)
+            return [ends - starts, known, np.add.reduceat(np.log10(single), starts), np.add.reduceat(gain, starts), rare]
 
         return work
 
-    fields = "n_tokens BIGINT, _known BIGINT, _base DOUBLE, _score DOUBLE, _rare ARRAY<BIGINT>"
+    fields = "n_tokens BIGINT, _known BIGINT, _base DOUBLE, _gain DOUBLE, _rare ARRAY<BIGINT>"
     rows = text_fields(docs, text, list(keep), fields, compute)
     rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "scores")
-    log = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(total))
     rare = (
         rows.select("_row", F.explode("_rare").alias("hash"))
-        .join(model.counts, "hash", "left")
+        .join(model.rare, "hash")
         .groupBy("_row")
-        .agg(F.sum(log).alias("rare_score"), F.count("n").alias("rare_known"))
+        .agg(
+            F.count_if(F.col("n") > 0).alias("rare_known"),
+            F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
+            F.sum("gain").alias("rare_gain"),
+        )
     )
     plus = lambda column, more: F.col(column) + F.coalesce(more, F.lit(0))
+    known, base = plus("_known", "rare_known"), plus("_base", "rare_base")
     return rows.join(rare, "_row", "left").select(
         *keep,
         "n_tokens",
-        plus("_known", "rare_known").alias("n_known"),
-        plus("_base", "rare_score").alias("base_score"),
-        plus("_score", "rare_score").alias("score"),
+        known.alias("n_known"),
+        base.alias("base_score"),
+        (base + known * math.log10(1 - model.settings.pair_weight) + plus("_gain", "rare_gain")).alias("score"),
     )

@@ -1,9 +1,10 @@
 """Finding license notices in texts.
 
-Known notices are short templates.  Documents are cut into overlapping windows
-of words, sized for each template length, and a window whose MinHash values
-meet those of a template in any band is compared with it exactly: the share of
-the template's word shingles that the window contains must reach the limit.
+Known notices are short templates.  Every run of words in a text is looked up
+among the word shingles of all templates, so the number of templates hardly
+matters.  Where a window of words has enough hits for a template, the two are
+compared exactly: the share of the template's shingles that the window contains
+must reach the limit.
 """
 
 from __future__ import annotations
@@ -11,45 +12,32 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.llm.notices import NOTICES
 from clickmart.llm.texts import text_fields
 
 TOKEN = re.compile(r"\w+")
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
-# Customary notices by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-]
+TABLE_BITS = 20
 
 
 @dataclass(frozen=True)
 class Matching:
-    """``miss`` is the largest chance that a window holding enough of a
-    template escapes all bands."""
-
     shingle_words: int = 5
     containment: float = 0.8
-    miss: float = 1e-6
 
 
 class Template:
-    """A notice, its windows' layout and its MinHash band values."""
+    """A notice, its shingles and its windows' layout."""
 
-    def __init__(self, name: str, text: str, how: Matching, multipliers: np.ndarray):
+    def __init__(self, name: str, text: str, how: Matching):
         self.name = name
         words = TOKEN.findall(text.lower())
         self.size = min(how.shingle_words, len(words))
@@ -60,10 +48,7 @@ class Template:
         # it wherever it starts.
         self.block = max(1, -(-n // 2))
         self.blocks = -(-(n - 1) // self.block) + 1
-        similarity = self.needed / (self.block * self.blocks + n - self.needed)
-        self.bands = 1 if similarity >= 1 else math.ceil(math.log(how.miss) / math.log(1 - similarity))
-        hashes = rolled([hash(w) for w in words], self.size)
-        self.minima = (hashes[None, :] * multipliers[: self.bands, None]).min(1)
+        self.hashes = set(rolled([hash(w) for w in words], self.size).tolist())
 
 
 def rolled(hashes: list[int] | np.ndarray, size: int) -> np.ndarray:
@@ -77,39 +62,35 @@ def rolled(hashes: list[int] | np.ndarray, size: int) -> np.ndarray:
 
 class Scanner:
     def __init__(self, notices: list[tuple[str, str]], how: Matching):
-        random = np.random.default_rng(11)
-        self.multipliers = random.integers(1, 1 << 62, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-        self.templates = [Template(n, t, how, self.multipliers) for n, t in notices if TOKEN.search(t)]
-        self.layouts: dict[tuple, list[Template]] = {}
+        self.templates = [Template(n, t, how) for n, t in notices if TOKEN.search(t)]
+        # Templates by shingle length and hash, and a table of the hashes' high bits.
+        self.owners: dict[int, dict[int, list[Template]]] = {}
         for t in self.templates:
-            self.layouts.setdefault((t.size, t.block, t.blocks, t.bands), []).append(t)
+            for value in t.hashes:
+                self.owners.setdefault(t.size, {}).setdefault(value, []).append(t)
+        self.shift = np.uint64(64 - TABLE_BITS)
+        self.tables = {}
+        for size, owners in self.owners.items():
+            self.tables[size] = np.zeros(1 << TABLE_BITS, bool)
+            self.tables[size][np.array(list(owners), np.uint64) >> self.shift] = True
 
     def candidates(self, words: list[str]):
-        """Templates and first shingles of windows that share a band with them."""
+        """Templates and first shingles of windows with enough hits for them."""
         hashes = np.fromiter(map(hash, words), np.int64, len(words))
-        layouts = [(layout, templates) for layout, templates in self.layouts.items() if len(words) >= layout[0]]
-        shingles = {size: rolled(hashes, size) for size in {layout[0] for layout, _ in layouts}}
-        starts = {layout: np.arange(0, len(shingles[layout[0]]), layout[1]) for layout, _ in layouts}
-        hits = [np.zeros(len(starts[layout]), bool) for layout, templates in layouts for _ in templates]
-        for band in range(max((layout[3] for layout, _ in layouts), default=0)):
-            values = {size: s * self.multipliers[band] for size, s in shingles.items()}
-            hit = iter(hits)
-            for layout, templates in layouts:
-                size, block, blocks, bands = layout
-                mine = [next(hit) for _ in templates]
-                if band >= bands:
-                    continue
-                low = np.minimum.reduceat(values[size], starts[layout]) if block > 1 else values[size]
-                window = low.copy()
-                for i in range(1, min(blocks, len(low))):
-                    np.minimum(window[:-i], low[i:], out=window[:-i])
-                for found, template in zip(mine, templates):
-                    found |= window == template.minima[band]
-        hit = iter(hits)
-        for layout, templates in layouts:
-            for template in templates:
-                for window in np.flatnonzero(next(hit)):
-                    yield template, int(starts[layout][window])
+        for size, owners in self.owners.items():
+            if len(words) < size:
+                continue
+            shingles = rolled(hashes, size)
+            hits: dict[Template, Counter] = {}
+            at = np.flatnonzero(self.tables[size][shingles >> self.shift])
+            for i, value in zip(at.tolist(), shingles[at].tolist()):
+                for t in owners.get(value, ()):
+                    last = i // t.block
+                    hits.setdefault(t, Counter()).update(range(max(0, last - t.blocks + 1), last + 1))
+            for t, windows in hits.items():
+                for window, count in windows.items():
+                    if count >= t.needed:
+                        yield t, window * t.block
 
     def scan(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, ``(name, first word, words, containment)`` of each
@@ -133,8 +114,24 @@ class Scanner:
                 if held >= t.needed:
                     first, share = at[0] - begins[text], held / len(t.shingles)
                     place = (t.name, first, at[-1] + t.size - at[0])
-                    found[text][place] = max(share, found[text].get(place, 0.0))
-        return [_without_overlaps((*place, share) for place, share in f.items()) for f in found]
+                    found[text][place] = max((share, held, at), found[text].get(place, (0.0,)))
+        return [_without_overlaps(_without_variants(f)) for f in found]
+
+
+def _without_variants(found: dict[tuple, tuple]) -> list[tuple]:
+    """Leave out finds whose words mostly fit another license better, such as
+    another version of the same notice."""
+    kept = []
+    best: dict[int, dict[str, int]] = {}
+    for (name, *_), (_, held, at) in found.items():
+        for i in at:
+            here = best.setdefault(i, {})
+            here[name] = max(held, here.get(name, 0))
+    for place, (share, held, at) in found.items():
+        better = sum(any(h > held and name != place[0] for name, h in best[i].items()) for i in at)
+        if 2 * better <= len(at):
+            kept.append((*place, share))
+    return kept
 
 
 def _without_overlaps(found) -> list[tuple]:

@@ -89,6 +89,15 @@ def test_mixed_rows_meet_the_budgets(spark):
     assert sorted(map(str, again)) == sorted(map(str, found))
 
 
+def test_given_token_counts_meet_the_target_weights(spark):
+    # Texts of one size, but German has twice the tokens.
+    docs = corpus(spark, {("en", "w"): 2000, ("de", "w"): 2000}).withColumn("n", F.when(F.col("lang") == "de", 20).otherwise(10))
+    drawn = collections.Counter()
+    for r in mixture.mixed(docs, mixture.Mix({}, {}, budget=20_000), "n").collect():
+        drawn[r.lang] += r.n
+    assert drawn == pytest.approx({"en": 10_000, "de": 10_000}, abs=20)
+
+
 def test_mixing_an_empty_table(spark):
     assert mixture.mixed(corpus(spark, {}), MIX).count() == 0
 

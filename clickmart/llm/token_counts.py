@@ -4,21 +4,26 @@ Each document keeps a segment tree: its leaves are stretches of text that end
 where every text splits into tokens, with their lengths and token counts, and
 each inner node holds the sums of its two children.  An edit re-encodes only
 the leaves it touches, together with a neighbour if the edit removed the split
-between them, and updates the sums on the way up.
+between them, and updates the sums on the way up.  Leaves can be kept in a table,
+from which a later run goes on when more edits arrive.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickmart.llm.bpe import GAP, encoding
-from clickmart.llm.texts import text_fields
+from clickmart.llm.texts import slices, text_fields
 
 LEAF_CHARS = 512
+LEAVES = "array<struct<chars: int, tokens: int>>"
+EDITS = "array<struct<start: int, end: int, new: string>>"
 Edit = tuple[int, int, str]
 # Personal data and secrets, and what takes their place.
 PRIVATE = re.compile(
@@ -27,13 +32,22 @@ PRIVATE = re.compile(
 
 
 class CountTree:
-    """Leaves of a text and the sums of their lengths and token counts."""
+    """Leaves of a text and the sums of their lengths and token counts.
 
-    def __init__(self, text: str, bpe: tiktoken.Encoding, leaf_chars: int = LEAF_CHARS):
+    ``known`` are the ``sizes`` of an earlier tree of the same text, which is
+    then not encoded again.
+    """
+
+    def __init__(
+        self, text: str, bpe: tiktoken.Encoding, leaf_chars: int = LEAF_CHARS, known: Sequence[tuple[int, int]] = ()
+    ):
         self.bpe = bpe
         self.encoded_chars = 0
         self.leaves = []
         start = 0
+        for chars, _ in known:
+            self.leaves.append(text[start : start + chars])
+            start += chars
         while start < len(text) or not self.leaves:
             gap = GAP.search(text, start + leaf_chars)
             end = gap.end() if gap else len(text)
@@ -44,7 +58,7 @@ class CountTree:
         self.tokens = [0] * (2 * self.width)
         for i, leaf in enumerate(self.leaves):
             self.chars[self.width + i] = len(leaf)
-            self.tokens[self.width + i] = self._count(leaf)
+            self.tokens[self.width + i] = known[i][1] if i < len(known) else self._count(leaf)
         for node in range(self.width - 1, 0, -1):
             self._add_up(node)
 
@@ -52,6 +66,11 @@ class CountTree:
     def total(self) -> int:
         return self.tokens[1]
 
+    @property
+    def sizes(self) -> list[tuple[int, int]]:
+        """Length and token count of each leaf that is not empty."""
+        return [(len(leaf), self.tokens[self.width + i]) for i, leaf in enumerate(self.leaves) if leaf]
+
     @property
     def text(self) -> str:
         return "".join(self.leaves)
@@ -141,3 +160,43 @@ def counts_after_edits(
 
     fields = "n_edits BIGINT, tokens_before BIGINT, tokens_after BIGINT, recounted_chars BIGINT"
     return text_fields(docs, text, list(keep), fields, compute)
+
+
+def counted_leaves(docs: DataFrame, ranks_path: str, edits: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, ``text`` with its edits made, ``leaves``, ``n_tokens`` and
+    ``recounted_chars``, how much text was encoded for it.
+
+    Write the result as a table and pass it as ``docs`` with the next ``edits``
+    (``doc_id, start, end, new``; disjoint spans of a document's characters):
+    only the leaves they touch are encoded again.  Documents without ``leaves``
+    are encoded whole.
+    """
+    leaves = F.col("leaves") if "leaves" in docs.columns else F.lit(None)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), leaves.cast(LEAVES).alias("leaves"))
+    if edits is None:
+        rows = rows.withColumn("edits", F.lit(None).cast(EDITS))
+    else:
+        made = F.collect_list(F.struct("start", "end", F.coalesce("new", F.lit("")).alias("new"))).cast(EDITS)
+        rows = rows.join(edits.groupBy("doc_id").agg(made.alias("edits")), "doc_id", "left")
+    zero = F.lit(0).cast("long")
+    schema = rows.select("doc_id", "text", "leaves", zero.alias("n_tokens"), zero.alias("recounted_chars")).schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        types = to_arrow_schema(schema)
+        bpe = encoding(ranks_path)
+        for part in (p for batch in batches for p in slices(batch)):
+            texts, sizes, totals, encoded = [], [], [], []
+            for text, known, changes in zip(*(part.column(i).to_pylist() for i in (1, 2, 3))):
+                tree = CountTree(text, bpe, known=[(leaf["chars"], leaf["tokens"]) for leaf in known or ()])
+                for start, end, new in sorted(((e["start"], e["end"], e["new"]) for e in changes or ()), reverse=True):
+                    tree.replace(start, end, new)
+                texts.append(tree.text)
+                sizes.append([{"chars": chars, "tokens": tokens} for chars, tokens in tree.sizes])
+                totals.append(tree.total)
+                encoded.append(tree.encoded_chars)
+            columns = [pa.array(v, type=t.type) for v, t in zip((texts, sizes, totals, encoded), list(types)[1:])]
+            yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=schema.names)
+
+    return rows.mapInArrow(run, schema)

@@ -19,6 +19,7 @@ from clickmart.llm import (
     quality_model,
     repetition,
     simhash,
+    speculative_bpe,
     token_counts,
     token_files,
 )
@@ -113,3 +114,8 @@ def redacted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the decoded bytes."""
     return bpe.round_trip(documents(spark, data_dir), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def guessed_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return speculative_bpe.round_trip(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))

@@ -1,23 +1,22 @@
 """Language-model scores from a log-frequency Bloom filter.
 
 Counts of single words are exact.  Counts of word pairs are quantised to
-levels, each a constant factor above the last, and a frequent pair is put into a
-Bloom filter once for every level it reaches.  Its count is then read back by
-asking for level after level until one is missing.
-
-The filter and the table of frequent words go to every worker, so both are
-bounded by construction: with room for ``m`` entries they hold what makes up at
-least one in ``m`` of the corpus's words.  The room grows with the corpus, but
-only with its fourth root.  Rarer words and pairs are looked up with a join,
-where none of them can be hot; their counts have the same levels, so a score does
-not depend on where a pair is kept.
+levels, each a constant factor above the last, and a pair is put into a Bloom
+filter once for every level it reaches.  Its count is then read back by asking
+for level after level until one is missing.
+
+The filter and the word counts lie in segments of bounded size, dealt by hash;
+a larger corpus has more of them.  A small model is sent to all workers.  A
+larger one stays where it is: documents are tied up in bundles, each bundle sends
+every segment the different words and pairs that it wants to know about, and gets
+their counts back.  Both ways ask the same filter, so the scores are the same.
 """
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +24,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from clickmart.llm.texts import slices, stored, text_fields, texts_of
+from clickmart.llm.texts import TEXT, slices, stored, text_fields, texts_of
 
 # The end of a text counts as a word; it also stands before the next text's
 # first word.  Only empty byte strings have this hash.
@@ -34,30 +34,23 @@ END = 0
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PROBES = 6
 BITS_PER_ENTRY = 12
-SEGMENTS = 64
 FLUSH_WORDS = 1 << 21
+BYTES_PER_WORD = 6
+BUNDLE_BYTES, BUNDLE_ROWS = 8 << 20, 1 << 14
+WORDS, PAIRS = 0, 1
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``table_size`` is the room for frequent words, and for frequent pairs,
-    in a corpus of up to ``table_words`` words.  ``pair_weight`` is the share of
-    probability that the pair count gets when the word before is known;
-    ``step`` is the ratio of two levels."""
+    """``pair_weight`` is the share of probability that the pair count gets
+    when the word before is known; ``step`` is the ratio of two levels.  A
+    segment covers about ``segment_words`` words of the corpus, and models of up
+    to ``broadcast_bytes`` are sent to all workers."""
 
-    table_size: int = 1 << 21
-    table_words: int = 100_000_000
     pair_weight: float = 0.6
     step: float = 2**0.5
-
-    def room(self, tokens: int) -> float:
-        """Most entries of either table: 21 times ``table_size`` for 20
-        trillion words."""
-        return self.table_size * max(1.0, tokens / self.table_words) ** 0.25
-
-    @property
-    def odds(self) -> float:
-        return self.pair_weight / (1 - self.pair_weight)
+    segment_words: int = 1 << 21
+    broadcast_bytes: int = 8 << 20
 
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,84 +78,96 @@ def before(values: np.ndarray) -> np.ndarray:
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Hash of each word pair, different from the words' own."""
     mixed = ((first ^ (first >> np.uint64(29))) + np.uint64(1)) * MIX + second
-    return mixed ^ (mixed >> np.uint64(32))
-
-
-class FrequentWords:
-    """Counts by word hash, in buckets of the hash's high bits."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
-        order = np.argsort(hashes)
-        self.hashes, self.counts = hashes[order], counts[order]
-        bits = max(1, len(hashes).bit_length() + 1)
-        self.shift = np.uint64(64 - bits)
-        sizes = np.bincount((self.hashes >> self.shift).astype(np.int64), minlength=1 << bits)
-        self.starts = np.concatenate(([0], np.cumsum(sizes)))
-        self.longest = int(sizes.max())
-
-    def find(self, words: np.ndarray) -> np.ndarray:
-        """Count of each word, 0 for words that are not in the table."""
-        bucket = (words >> self.shift).astype(np.int64)
-        at, end = self.starts[bucket], self.starts[bucket + 1]
-        found = np.zeros(len(words), np.int64)
-        left = np.flatnonzero(at < end)
-        for step in range(self.longest):
-            here = at[left] + step
-            same = self.hashes[here] == words[left]
-            found[left[same]] = self.counts[here[same]]
-            left = left[~same & (here + 1 < end[left])]
-        return found
-
-
-def positions(hashes: np.ndarray, level: int, probe: int, bits: np.ndarray) -> np.ndarray:
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
+def keys_of(words: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words and of the pairs that end in them.  The leading
+    ``bits`` of a hash name its segment; of a pair, 32 more are enough."""
+    return words, pair_hashes(before(words), words) >> np.uint64(32 - bits)
+
+
+def by_segment(kind: int, keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice, bytes]]:
+    """Segments of sorted keys: number, place among the keys, and the keys as
+    they travel."""
+    width = 64 if kind == WORDS else 32 + bits
+    segments = (keys >> np.uint64(width - bits)).astype(np.int64)
+    numbers, starts = np.unique(segments, return_index=True)
+    for number, start, end in zip(numbers.tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]):
+        part = keys[start:end]
+        yield number, slice(start, end), (part if kind == WORDS else part.astype("<u4")).tobytes()
+
+
+def positions(keys: np.ndarray, level: int, probe: int, bits: np.uint64) -> np.ndarray:
     """The filter bit that a probe looks at for a pair at a level."""
     turn = np.uint64((level + 1) * int(MIX) % (1 << 64))
-    mixed = (hashes + turn) * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed = (keys + turn) * np.uint64(0xC2B2AE3D27D4EB4F)
     step = (mixed >> np.uint64(17)) | np.uint64(1)
     mixed = (mixed ^ (mixed >> np.uint64(31))) + np.uint64(probe) * step
     return (mixed ^ (mixed >> np.uint64(33))) % bits
 
 
+def build_filter(keys: np.ndarray, counts: np.ndarray, step: float) -> bytes:
+    """Bloom filter of one segment's pairs, at all levels that they reach."""
+    levels = 1 + np.floor(np.log(counts) / np.log(step) + 1e-9).astype(np.int64)
+    bits = np.zeros(max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8), bool)
+    for level in range(int(levels.max())):
+        reached = keys[levels > level].astype(np.uint64)
+        for probe in range(PROBES):
+            bits[positions(reached, level, probe, np.uint64(len(bits)))] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def levels_of(keys: np.ndarray, segment: bytes) -> np.ndarray:
+    """Level of each pair by repeated probes, 0 for pairs never seen."""
+    bits = np.frombuffer(segment, np.uint8)
+    keys = keys.astype(np.uint64)
+    found = np.zeros(len(keys), np.uint8)
+    left = np.arange(len(keys))
+    while len(left):
+        level = int(found[left[0]])
+        for probe in range(PROBES):
+            bit = positions(keys[left], level, probe, np.uint64(8 * len(bits)))
+            left = left[bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
+        found[left] += 1
+    return found
+
+
+def look_up(kind: int, wanted: bytes, keys: bytes, values: bytes) -> np.ndarray:
+    """Counts of words, or levels of pairs, in a segment of the model."""
+    if kind == PAIRS:
+        return levels_of(np.frombuffer(wanted, "<u4"), keys)
+    asked, known = np.frombuffer(wanted, "<u8"), np.frombuffer(keys, "<u8")
+    at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+    return np.where(known[at] == asked, np.frombuffer(values, "<i8")[at], 0)
+
+
 @dataclass
-class PairFilter:
-    """Bloom filter in segments; a pair's hash picks its segment."""
-
-    bits: np.ndarray
-    starts: np.ndarray
-    sizes: np.ndarray
-    threshold: float
-    step: float
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Lower bound of each pair's count, 0 for pairs below the first level."""
-        segment = (hashes % np.uint64(SEGMENTS)).astype(np.int64)
-        found = np.zeros(len(hashes), np.int64)
-        left = np.flatnonzero(self.sizes[segment] > 0)
-        level = 0
-        while len(left):
-            for probe in range(PROBES):
-                where = segment[left]
-                bit = positions(hashes[left], level, probe, self.sizes[where]) + self.starts[where]
-                left = left[self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1]
-            level += 1
-            found[left] = level
-        return np.where(found > 0, self.threshold * self.step ** (found - 1.0), 0.0)
-
-
-def count_hashes(docs: DataFrame, pairs: bool = False) -> DataFrame:
-    """How often each word (``hash``), or each pair of a word and the next one
-    (``first``, ``second``), occurs; counted in the tasks before the shuffle."""
-    names = ["first", "second"] if pairs else ["hash"]
+class LanguageModel:
+    """``segments`` holds the words' hashes and counts, and the pairs' filter;
+    there are ``2 ** bits`` of each kind."""
+
+    tokens: int
+    types: int
+    size: int
+    bits: int
+    segments: DataFrame
+    settings: Settings
+
+
+def learn(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
+    """Count the words and word pairs of all texts of ``docs``, whole texts of
+    any length.  NULL and empty texts consist of their end alone."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(24, max(3, math.ceil(math.log2(1 + size / BYTES_PER_WORD / settings.segment_words))))
 
     def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-        words = np.concatenate(found)
-        if pairs:
-            first = before(words)
-            _, at, counts = np.unique(pair_hashes(first, words), return_index=True, return_counts=True)
-            values = [first[at], words[at]]
-        else:
-            *values, counts = np.unique(words, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(v.view(np.int64)) for v in values] + [pa.array(counts)], [*names, "n"])
+        rows = []
+        for kind, keys in enumerate(keys_of(np.concatenate(found), bits)):
+            keys, counts = np.unique(keys, return_counts=True)
+            rows += [(kind, number, part, counts[at].astype("<u4").tobytes()) for number, at, part in by_segment(kind, keys, bits)]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["kind", "segment", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -175,96 +180,110 @@ def count_hashes(docs: DataFrame, pairs: bool = False) -> DataFrame:
         if found:
             yield counted(found)
 
-    schema = ", ".join(f"{name} BIGINT" for name in [*names, "n"])
-    return docs.select("text").mapInArrow(run, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    def add_up(segment: pd.DataFrame) -> pd.DataFrame:
+        kind, number = int(segment["kind"].iloc[0]), int(segment["segment"].iloc[0])
+        keys = np.frombuffer(b"".join(segment["keys"]), "<u8" if kind == WORDS else "<u4")
+        counts = np.frombuffer(b"".join(segment["counts"]), "<u4")
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order].astype(np.int64)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts = keys[starts], np.add.reduceat(counts, starts)
+        if kind == WORDS:
+            row = [kind, number, keys.tobytes(), counts.tobytes(), int(counts.sum()), len(keys)]
+        else:
+            row = [kind, number, build_filter(keys, counts, settings.step), b"", 0, 0]
+        return pd.DataFrame([row], columns=["kind", "segment", "keys", "counts", "tokens", "types"])
 
+    counts = docs.select("text").mapInArrow(run, "kind BIGINT, segment BIGINT, keys BINARY, counts BINARY")
+    schema = "kind BIGINT, segment BIGINT, keys BINARY, counts BINARY, tokens BIGINT, types BIGINT"
+    segments = stored(counts.groupBy("kind", "segment").applyInPandas(add_up, schema), "language-model")
+    length = F.octet_length("keys") + F.octet_length("counts")
+    tokens, types, size = segments.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "types", length)]).first()
+    return LanguageModel(tokens, types, size, bits, segments, settings)
 
-def _with_word_counts(pairs: DataFrame, words: FrequentWords) -> DataFrame:
-    """``hash`` and ``n`` of each pair, and of both its words either the count
-    (``first_n``, ``second_n``) or, if rare, the hash (``first``, ``second``)."""
-    shared = pairs.sparkSession.sparkContext.broadcast(words)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = [batch.column(i).to_numpy().view(np.uint64) for i in range(2)]
-            columns = [pa.array(pair_hashes(*both).view(np.int64)), batch.column(2)]
-            for word in both:
-                count = shared.value.find(word)
-                columns += [pa.array(word.view(np.int64), mask=count > 0), pa.array(count, mask=count == 0)]
-            yield pa.RecordBatch.from_arrays(columns, ["hash", "n", "first", "first_n", "second", "second_n"])
-
-    schema = "hash BIGINT, n BIGINT, first BIGINT, first_n BIGINT, second BIGINT, second_n BIGINT"
-    return pairs.mapInArrow(run, schema)
-
-
-def _build_filter(pairs: DataFrame, threshold: float, step: float) -> PairFilter:
-    """Each task fills some segments; together they have a bounded size."""
-
-    def fill(segment: pd.DataFrame) -> pd.DataFrame:
-        hashes = segment["hash"].to_numpy(np.int64).view(np.uint64)
-        levels = 1 + np.floor(np.log(segment["n"].to_numpy() / threshold) / np.log(step) + 1e-9).astype(np.int64)
-        size = np.uint64(max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8))
-        bits = np.zeros(int(size), bool)
-        for level in range(int(levels.max())):
-            for probe in range(PROBES):
-                bits[positions(hashes[levels > level], level, probe, size)] = True
-        number = int(hashes[0] % np.uint64(SEGMENTS))
-        return pd.DataFrame({"segment": [number], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    # The low bits of the hash as an unsigned number.
-    segment = F.col("hash").bitwiseAND(F.lit(SEGMENTS - 1))
-    rows = pairs.groupBy(segment.alias("segment")).applyInPandas(fill, "segment INT, bits BINARY").collect()
-    parts = [b""] * SEGMENTS
-    for row in rows:
-        parts[row["segment"]] = bytes(row["bits"])
-    sizes = np.array([8 * len(p) for p in parts], np.uint64)
-    starts = np.concatenate(([0], np.cumsum(sizes)[:-1])).astype(np.uint64)
-    return PairFilter(np.frombuffer(b"".join(parts), np.uint8), starts, sizes, threshold, step)
+Find = Callable[[int, np.ndarray], np.ndarray]
 
 
-@dataclass
-class LanguageModel:
-    """``words`` and ``pairs`` hold what is frequent, ``rare`` the rest: words
-    with their count ``n``, pairs with their ``gain``."""
+def score_texts(texts: list[str], find: Find, model: tuple[int, int, int, Settings]) -> list[np.ndarray]:
+    """Tokens, known tokens, base score and score of each text.
 
-    tokens: int
-    types: int
-    words: FrequentWords
-    pairs: PairFilter
-    rare: DataFrame
-    settings: Settings
+    After a known word, a word's probability is the weighted mean of its own and
+    of the pair's share of the word before.
+    """
+    tokens, types, bits, settings = model
+    found, starts = word_hashes(texts)
+    values = []
+    for kind, keys in enumerate(keys_of(found, bits)):
+        different, place = np.unique(keys, return_inverse=True)
+        values.append(find(kind, different)[place])
+    count, level = values[0], values[1].astype(np.float64)
+    history = before(count)
+    single = (count + 1) / (tokens + types + 1)
+    joint = np.where(level > 0, settings.step ** (level - 1), 0.0) / np.maximum(history, 1)
+    mixed = (1 - settings.pair_weight) * single + settings.pair_weight * np.minimum(joint, 1.0)
+    with_pairs = np.log10(np.where(history > 0, mixed, single))
+    sizes = np.diff(np.append(starts, len(found)))
+    known = np.add.reduceat(count > 0, starts, dtype=np.int64)
+    return [sizes, known, np.add.reduceat(np.log10(single), starts), np.add.reduceat(with_pairs, starts)]
+
+
+FIELDS = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
+
+
+def bundles(rows: DataFrame) -> DataFrame:
+    """Tie rows up: each column becomes a list, and ``_bundle`` numbers them."""
+    schema = StructType([StructField(f.name, ArrayType(f.dataType)) for f in rows.schema])
+
+    def tied(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        columns = [pa.concat_arrays(c) for c in zip(*(p.columns for p in parts))]
+        ends = pa.array([0, len(columns[0])], pa.int32())
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, c) for c in columns], schema.names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size, count = [], 0, 0
+        for part in (p for batch in batches for p in slices(batch)):
+            parts.append(part)
+            size += part.nbytes
+            count += part.num_rows
+            if size >= BUNDLE_BYTES or count >= BUNDLE_ROWS:
+                yield tied(parts)
+                parts, size, count = [], 0, 0
+        if parts:
+            yield tied(parts)
 
-def _rare_entries(counts: DataFrame, pairs: DataFrame, total: float, settings: Settings) -> DataFrame:
-    """``hash``, ``n`` and ``gain`` of rare words and pairs."""
-    for word in ("first", "second"):
-        count = f"{word}_n"
-        found = counts.select(F.col("hash").alias(word), F.col("n").alias(count))
-        missing = pairs.filter(F.col(count).isNull()).drop(count).join(found, word)
-        pairs = pairs.filter(F.col(count).isNotNull()).unionByName(missing)
-    level = F.floor(F.log("n") / math.log(settings.step) + 1e-9)
-    joint = F.pow(F.lit(settings.step), level) / F.col("first_n")
-    gain = F.log10(1 + settings.odds * joint * total / (F.col("second_n") + 1))
-    return counts.select("hash", "n", F.lit(0.0).alias("gain")).unionByName(
-        pairs.select("hash", F.lit(0).cast("long").alias("n"), gain.alias("gain"))
-    )
+    return stored(rows.mapInArrow(run, schema).withColumn("_bundle", F.monotonically_increasing_id()), "bundles")
 
 
-def learn(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
-    """Count the words and word pairs of all texts of ``docs``."""
-    counts = stored(count_hashes(docs), "word-counts")
-    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    threshold = max(1.0, tokens / settings.room(tokens))
-    table = counts.filter(F.col("n") >= threshold).toPandas()
-    words = FrequentWords(table["hash"].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64))
-    pairs = stored(_with_word_counts(count_hashes(docs, pairs=True), words), "pair-counts")
-    # The filter starts at a whole level.  A pair is no more frequent than either
-    # of its words, so the words of its pairs are all in the table.
-    lowest = settings.step ** math.ceil(math.log(threshold) / math.log(settings.step) - 1e-9)
-    is_frequent = F.col("n") >= lowest * (1 - 1e-9)
-    frequent = _build_filter(pairs.filter(is_frequent).select("hash", "n"), lowest, settings.step)
-    rare = _rare_entries(counts.filter(F.col("n") < threshold), pairs.filter(~is_frequent), float(tokens + types + 1), settings)
-    return LanguageModel(tokens, types, words, frequent, rare, settings)
+def _answers(tied: DataFrame, model: LanguageModel) -> DataFrame:
+    """What the model knows of each bundle's words and pairs."""
+    bits = model.bits
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bundle, texts in zip(batch.column("_bundle").to_pylist(), batch.column(TEXT)):
+                rows = []
+                words = word_hashes([t or "" for t in texts.as_py()])[0]
+                for kind, keys in enumerate(keys_of(words, bits)):
+                    rows += [(bundle, kind, number, part) for number, _, part in by_segment(kind, np.unique(keys), bits)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["_bundle", "kind", "segment", "wanted"])
+
+    def answer(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for kind, wanted in zip(asked["kind"], asked["wanted"]):
+            if len(known):
+                values = look_up(kind, wanted, known["keys"].iloc[0], known["counts"].iloc[0])
+            else:
+                values = np.zeros(len(wanted) // (8 if kind == WORDS else 4))
+            found.append(values.astype("<i8" if kind == WORDS else np.uint8).tobytes())
+        return asked[["_bundle", "kind", "segment"]].assign(found=found)
+
+    probes = tied.select("_bundle", TEXT).mapInArrow(ask, "_bundle BIGINT, kind BIGINT, segment BIGINT, wanted BINARY")
+    schema = "_bundle BIGINT, kind BIGINT, segment BIGINT, found BINARY"
+    by_part = probes.groupBy("kind", "segment").cogroup(model.segments.groupBy("kind", "segment"))
+    return by_part.applyInPandas(answer, schema).groupBy("_bundle").agg(
+        F.array_sort(F.collect_list(F.struct("kind", "segment", "found"))).alias("_answers")
+    )
 
 
 def scores(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tuple = ("doc_id",)) -> DataFrame:
@@ -272,60 +291,41 @@ def scores(docs: DataFrame, model: LanguageModel, text: str = "text", keep: tupl
     (tokens seen in training), ``base_score`` (sum of the log10 add-one
     probabilities of its words) and ``score`` (the same with word pairs).
 
-    After a known word, a word's probability is the weighted mean of its own and
-    of the pair's share of the word before.  In logarithms, that is its own, plus
-    that of the weight, plus a gain if the pair was seen.  A text has as many
-    words after a known one as known words, as its end stands before its start.
-
-    NULL and empty texts consist of their end alone.
+    NULL and empty texts consist of their end alone; texts of any length are
+    scored whole.
     """
-    total = float(model.tokens + model.types + 1)
-    odds = model.settings.odds
-    # Without rare entries, what is not found was never seen.
-    has_rare = model.pairs.threshold > 1
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.pairs))
-
-    def compute():
-        words, pairs = shared.value
-
-        def work(texts):
-            found, starts = word_hashes(texts)
-            count = words.find(found)
-            history = before(count)
-            single = (count + 1) / total
-            hashes = pair_hashes(before(found), found)
-            both = np.flatnonzero((count > 0) & (history > 0))
-            joint = np.zeros(len(found))
-            joint[both] = np.minimum(pairs.counts(hashes[both]) / history[both], 1.0)
-            gain = np.log10(1 + odds * joint / single)
-            ends = np.append(starts[1:], len(found))
-            missing = np.column_stack((count == 0, joint == 0)) & has_rare
-            sizes = np.add.reduceat(missing.sum(1), starts)
-            rare = np.split(np.column_stack((found, hashes))[missing].view(np.int64), np.cumsum(sizes)[:-1])
-            known = np.add.reduceat(count > 0, starts, dtype=np.int64)
-            return [ends - starts, known, np.add.reduceat(np.log10(single), starts), np.add.reduceat(gain, starts), rare]
-
-        return work
-
-    fields = "n_tokens BIGINT, _known BIGINT, _base DOUBLE, _gain DOUBLE, _rare ARRAY<BIGINT>"
-    rows = text_fields(docs, text, list(keep), fields, compute)
-    rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "scores")
-    rare = (
-        rows.select("_row", F.explode("_rare").alias("hash"))
-        .join(model.rare, "hash")
-        .groupBy("_row")
-        .agg(
-            F.count_if(F.col("n") > 0).alias("rare_known"),
-            F.sum(F.log10(F.col("n") + 1)).alias("rare_base"),
-            F.sum("gain").alias("rare_gain"),
-        )
-    )
-    plus = lambda column, more: F.col(column) + F.coalesce(more, F.lit(0))
-    known, base = plus("_known", "rare_known"), plus("_base", "rare_base")
-    return rows.join(rare, "_row", "left").select(
-        *keep,
-        "n_tokens",
-        known.alias("n_known"),
-        base.alias("base_score"),
-        (base + known * math.log10(1 - model.settings.pair_weight) + plus("_gain", "rare_gain")).alias("score"),
-    )
+    numbers = model.tokens, model.types, model.bits, model.settings
+    if model.size <= model.settings.broadcast_bytes:
+        table = {(r["kind"], r["segment"]): (bytes(r["keys"]), bytes(r["counts"])) for r in model.segments.collect()}
+        shared = docs.sparkSession.sparkContext.broadcast(table)
+
+        def find(kind: int, keys: np.ndarray) -> np.ndarray:
+            values = np.zeros(len(keys), np.int64)
+            for number, at, wanted in by_segment(kind, keys, numbers[2]):
+                if (kind, number) in shared.value:
+                    values[at] = look_up(kind, wanted, *shared.value[kind, number])
+            return values
+
+        return text_fields(docs, text, list(keep), FIELDS, lambda: lambda texts: score_texts(texts, find, numbers))
+
+    added = StructType.fromDDL(FIELDS)
+    kept = [c for c in keep if c not in added.names]
+    tied = bundles(docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").cast("string").alias(TEXT)))
+    schema = StructType([StructField(f.name, f.dataType.elementType) for f in tied.schema.fields[: len(kept)]] + added.fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                part = batch.slice(row, 1)
+                texts = [t or "" for t in part.column(TEXT).flatten().to_pylist()]
+                answers = part.column("_answers").to_pylist()[0]
+                values = {
+                    WORDS: np.frombuffer(b"".join(a["found"] for a in answers if a["kind"] == WORDS), "<i8"),
+                    PAIRS: np.frombuffer(b"".join(a["found"] for a in answers if a["kind"] == PAIRS), np.uint8),
+                }
+                # The answers come in the order of the sorted keys.
+                found = score_texts(texts, lambda kind, keys: values[kind], numbers)
+                columns = [part.column(c).flatten() for c in kept] + [pa.array(v) for v in found]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return tied.join(_answers(tied, model), "_bundle").mapInArrow(run, schema)

@@ -88,6 +88,19 @@ def keys_of(words: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return words, pair_hashes(before(words), words) >> np.uint64(32 - bits)
 
 
+def packed(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps from one to the next.  All first bytes come first,
+    then all second ones: the high bytes are zero and take no room compressed."""
+    steps = np.diff(keys, prepend=keys.dtype.type(0))
+    return steps.view(np.uint8).reshape(len(keys), -1).T.tobytes()
+
+
+def unpacked(kind: int, data: bytes) -> np.ndarray:
+    width = 8 if kind == WORDS else 4
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T)
+    return np.cumsum(steps.view(f"<u{width}").ravel(), dtype=f"<u{width}")
+
+
 def by_segment(kind: int, keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice, bytes]]:
     """Segments of sorted keys: number, place among the keys, and the keys as
     they travel."""
@@ -96,7 +109,7 @@ def by_segment(kind: int, keys: np.ndarray, bits: int) -> Iterator[tuple[int, sl
     numbers, starts = np.unique(segments, return_index=True)
     for number, start, end in zip(numbers.tolist(), starts.tolist(), [*starts[1:].tolist(), len(keys)]):
         part = keys[start:end]
-        yield number, slice(start, end), (part if kind == WORDS else part.astype("<u4")).tobytes()
+        yield number, slice(start, end), packed(part if kind == WORDS else part.astype("<u4"))
 
 
 def positions(keys: np.ndarray, level: int, probe: int, bits: np.uint64) -> np.ndarray:
@@ -136,9 +149,10 @@ def levels_of(keys: np.ndarray, segment: bytes) -> np.ndarray:
 
 def look_up(kind: int, wanted: bytes, keys: bytes, values: bytes) -> np.ndarray:
     """Counts of words, or levels of pairs, in a segment of the model."""
+    asked = unpacked(kind, wanted)
     if kind == PAIRS:
-        return levels_of(np.frombuffer(wanted, "<u4"), keys)
-    asked, known = np.frombuffer(wanted, "<u8"), np.frombuffer(keys, "<u8")
+        return levels_of(asked, keys)
+    known = np.frombuffer(keys, "<u8")
     at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
     return np.where(known[at] == asked, np.frombuffer(values, "<i8")[at], 0)
 
@@ -182,7 +196,7 @@ def learn(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
 
     def add_up(segment: pd.DataFrame) -> pd.DataFrame:
         kind, number = int(segment["kind"].iloc[0]), int(segment["segment"].iloc[0])
-        keys = np.frombuffer(b"".join(segment["keys"]), "<u8" if kind == WORDS else "<u4")
+        keys = np.concatenate([unpacked(kind, k) for k in segment["keys"]])
         counts = np.frombuffer(b"".join(segment["counts"]), "<u4")
         order = np.argsort(keys, kind="stable")
         keys, counts = keys[order], counts[order].astype(np.int64)

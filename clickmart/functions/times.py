@@ -31,5 +31,10 @@ def hour_of(col: str) -> Column:
     return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
 
 
+def day_of(col: str) -> Column:
+    """Truncate to the day, staying a ``TIMESTAMP_NTZ``."""
+    return F.date_trunc("day", F.col(col)).cast("timestamp_ntz")
+
+
 def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")

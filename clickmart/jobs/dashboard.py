@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.config import max_rows_per_task
+from clickmart.config import max_rows_per_task, new_work_dir
 from clickmart.jobs.common import purchases_from_dir, raw_feeds
 from clickmart.operators import dashboard as ops
-from clickmart.operators import paths, users
+from clickmart.operators import cube, paths, users
+from clickmart.plans.maintain import publish
+from clickmart.plans.storage import VersionedTable
 
 # The dashboard's sample filter: two weeks of confirmations on Chrome and
 # Safari mobile devices from two sources.
@@ -81,6 +83,13 @@ def buyers_by_browser(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.buyers_by_browser(_p(spark, data_dir))
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by period and slice, all read from the stored cube."""
+    root = new_work_dir(spark, "dashboard_cube")
+    table = VersionedTable(spark, root, cube.CELL_SCHEMA, replace_by=("day",))
+    return cube.period_totals(publish(table, cube.cells(_p(spark, data_dir))))
+
+
 def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.time_to_purchase(_p(spark, data_dir))
 

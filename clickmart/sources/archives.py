@@ -14,7 +14,8 @@ from __future__ import annotations
 import datetime as dt
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -160,8 +161,9 @@ UNZIPPED_SCHEMA = (
 )
 
 
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def line_batches(archives: Iterable[tuple[str, BinaryIO | None]]) -> Iterator[pa.RecordBatch]:
     """Yield every line of every member of each archive, in bounded batches.
+    Archives are given as path and seekable file, and read as streams.
 
     Only a line feed ends a line; a carriage return before it is left out.  A
     member without lines yields one row without line number and text, so that
@@ -183,34 +185,40 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buf["line_no"].append(no)
         buf["line"].append(line)
 
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            data = contents[i].as_py()
-            if data is None or not zipfile.is_zipfile(io.BytesIO(data)):
-                add(path, None, None, None, None)
-                continue
-            with zipfile.ZipFile(io.BytesIO(data)) as archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    no = 0
-                    with archive.open(info) as member:
-                        for no, line in enumerate(member, start=1):
-                            ended = line.removesuffix(b"\n")
-                            text = ended.removesuffix(b"\r") if ended != line else line
-                            add(path, info.filename, info.file_size, no, text.decode("utf-8", "replace"))
-                            if len(buf["line"]) >= _LINE_BATCH:
-                                yield flush()
-                    if no == 0:
-                        add(path, info.filename, info.file_size, None, None)
-            if len(buf["line"]) >= _LINE_BATCH:
-                yield flush()
+    for path, file in archives:
+        if file is None or not zipfile.is_zipfile(file):
+            add(path, None, None, None, None)
+            continue
+        with zipfile.ZipFile(file) as archive:
+            for info in archive.infolist():
+                if info.is_dir():
+                    continue
+                no = 0
+                with archive.open(info) as member:
+                    for no, line in enumerate(member, start=1):
+                        ended = line.removesuffix(b"\n")
+                        text = ended.removesuffix(b"\r") if ended != line else line
+                        add(path, info.filename, info.file_size, no, text.decode("utf-8", "replace"))
+                        if len(buf["line"]) >= _LINE_BATCH:
+                            yield flush()
+                if no == 0:
+                    add(path, info.filename, info.file_size, None, None)
+        if len(buf["line"]) >= _LINE_BATCH:
+            yield flush()
     if buf["line"]:
         yield flush()
 
 
+def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def opened():
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                data = content.as_py()
+                yield path, None if data is None else io.BytesIO(data)
+
+    return line_batches(opened())
+
+
 def archive_scan(archives: DataFrame) -> DataFrame:
     """Every line of every member of zip archives given as ``archive_path`` and
     ``content``, with its member's uncompressed size and its number."""

@@ -73,10 +73,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(documents(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def with_token_counts(docs: DataFrame, column: str) -> DataFrame:
+    """``docs`` with token counts from text sizes, by rates per language."""
+    encoding = bpe.encoding(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    rates = mixture.token_rates(docs, lambda text: len(encoding.encode_ordinary(text)))
+    return docs.withColumn(column, mixture.scaled_tokens(rates))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn to the target weights of ``SOURCE_MIX``, by epoch."""
-    mixed = mixture.mixed(documents(spark, data_dir), SOURCE_MIX)
-    return mixed.select("doc_id", "lang", "source", mixture.approx_tokens().alias("tokens"), "epoch")
+    docs = with_token_counts(documents(spark, data_dir), "tokens")
+    return mixture.mixed(docs, SOURCE_MIX, "tokens").select("doc_id", "lang", "source", "tokens", "epoch")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,11 @@ pivots in order, and posted in the inverted files of the nearest of them.  A
 query opens the files of its own nearest pivots, ranks what is posted there by
 the footrule distance between the two pivot orders, and compares the best
 ranked vectors exactly.
+
+Vectors may differ in length, and a long one can have a large inner product with
+many queries.  For the pivot orders each vector therefore gets one more component,
+which makes all of them equally long; queries have zero there, so that inner
+products stay the same.
 """
 
 from __future__ import annotations
@@ -48,6 +53,12 @@ def _matrix(vectors) -> np.ndarray:
     return np.array([np.asarray(v, np.float64) for v in vectors])
 
 
+def _equally_long(vectors: np.ndarray, length: float) -> np.ndarray:
+    """The vectors with one more component, which gives them all this length."""
+    missing = np.sqrt(np.maximum(length**2 - np.einsum("ij,ij->i", vectors, vectors), 0.0))
+    return np.column_stack((vectors, missing))
+
+
 def _pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable").astype(np.int16)
 
@@ -59,7 +70,7 @@ def _positions(order: np.ndarray, cut: int) -> np.ndarray:
     return np.minimum(places, cut)
 
 
-def _search(queries: pd.DataFrame, posted: pd.DataFrame, pivots: np.ndarray, k: int, how: Index) -> pd.DataFrame:
+def _search(queries: pd.DataFrame, posted: pd.DataFrame, pivots: np.ndarray, length: float, k: int, how: Index) -> pd.DataFrame:
     """The ``k`` best posted vectors of one part of a file for each query."""
     posted = posted.sort_values("vec_id")
     ids, vectors = posted["vec_id"].to_numpy(), _matrix(posted["vector"])
@@ -69,11 +80,11 @@ def _search(queries: pd.DataFrame, posted: pd.DataFrame, pivots: np.ndarray, k:
     place = pd.Series(copy_of.ravel()).groupby(copy_of.ravel()).cumcount().to_numpy()
     ids, vectors, copy_of = ids[place <= k], vectors[place <= k], copy_of.ravel()[place <= k]
     firsts = np.unique(copy_of, return_index=True)[1]
-    places = _positions(_pivot_order(vectors[firsts], pivots), how.order)
+    places = _positions(_pivot_order(_equally_long(vectors[firsts], length), pivots), how.order)
     depth = min(len(firsts), max(how.rerank_least, k + 1, int(how.rerank * len(firsts))))
     out = []
     asked = _matrix(queries["asked_vector"])
-    asked_places = _positions(_pivot_order(asked, pivots), how.order)
+    asked_places = _positions(_pivot_order(asked, pivots[:, :-1]), how.order)
     for query, vector, order in zip(queries["asked_id"], asked, asked_places):
         if depth < len(firsts):
             footrule = np.abs(places - order).sum(1, dtype=np.int32)
@@ -103,8 +114,9 @@ def nearest(
     products that the index finds, ties to the smaller id.
 
     Vectors without id, NULL, zero or with NULL or non-finite components take
-    no part; of rows that repeat an id, one does.  With fewer than ``k`` other
-    vectors all are returned.
+    no part, nor do vectors of another number of components than most have; of
+    rows that repeat an id, one does.  With fewer than ``k`` other vectors all are
+    returned.
     """
     rows = vectors.withColumn("_query", is_query).select(
         F.col(f"`{vec_id}`").cast("long").alias("vec_id"),
@@ -113,29 +125,34 @@ def nearest(
     )
     rows = rows.filter(F.col("vec_id").isNotNull() & usable(F.col("vector")))
     rows = rows.groupBy("vec_id").agg(F.min(F.struct("vector", "_query")).alias("v")).select("vec_id", "v.*")
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    widths = rows.groupBy(F.size("vector").alias("width")).agg(F.count(F.lit(1)).alias("n"), F.max(norm).alias("longest"))
+    most = widths.orderBy(F.desc("n"), F.desc("width")).first()
+    if most:
+        rows = rows.filter(F.size("vector") == most["width"])
     sample = rows.orderBy(F.xxhash64("vec_id", F.lit(how.seed))).limit(how.pivots).collect()
     if not sample:
         return rows.sparkSession.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
-    pivots = np.unique(_matrix([r["vector"] for r in sample]), axis=0)
+    length = most["longest"]
+    pivots = _equally_long(np.unique(_matrix([r["vector"] for r in sample]), axis=0), length)
 
     def order_pivots(batches):
         for batch in batches:
             if batch.num_rows:
-                width = pivots.shape[1]
+                width = pivots.shape[1] - 1
                 flat = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-                order = _pivot_order(flat, pivots)
-                column = pa.array(list(order.astype(np.int32)), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, column], ["vec_id", "vector", "_query", "pivots"])
+                orders = _pivot_order(_equally_long(flat, length), pivots), _pivot_order(flat, pivots[:, :-1])
+                firsts = [o[:, :n].astype(np.int32) for o, n in zip(orders, (how.post, how.open))]
+                columns = [pa.array(list(o), pa.list_(pa.int32())) for o in firsts]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["vec_id", "vector", "_query", "post", "open"])
 
-    same_width = F.size("vector") == pivots.shape[1]
     ordered = stored(
-        rows.filter(same_width).mapInArrow(
-            order_pivots, "vec_id BIGINT, vector ARRAY<DOUBLE>, _query BOOLEAN, pivots ARRAY<INT>"
+        rows.mapInArrow(
+            order_pivots, "vec_id BIGINT, vector ARRAY<DOUBLE>, _query BOOLEAN, post ARRAY<INT>, open ARRAY<INT>"
         ),
         "pivot-orders",
     )
-    post, opened = min(how.post, len(pivots)), min(how.open, len(pivots))
-    files = ordered.select("vec_id", "vector", F.explode(F.slice("pivots", 1, post)).alias("file"))
+    files = ordered.select("vec_id", "vector", F.explode("post").alias("file"))
     # One row for each pivot: a large file is split into parts.
     parts = files.groupBy("file").agg(F.ceil(F.count(F.lit(1)) / how.part_rows).cast("int").alias("parts"))
     parts = F.broadcast(stored(parts, "posting-files"))
@@ -144,7 +161,7 @@ def nearest(
     )
     asking = (
         ordered.filter("_query")
-        .select("vec_id", "vector", F.explode(F.slice("pivots", 1, opened)).alias("file"))
+        .select("vec_id", "vector", F.explode("open").alias("file"))
         .join(parts, "file")
         .select(
             F.col("file").alias("asked_file"),
@@ -157,7 +174,7 @@ def nearest(
     def search(asked: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or there.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return _search(asked, there, pivots, k, how)
+        return _search(asked, there, pivots, length, k, how)
 
     found = (
         asking.groupBy("asked_file", "asked_part")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from clickmart.llm import mixture, neighbours
+from clickmart.llm import jobs, mixture, neighbours
 from clickmart.llm.texts import documents
 from tests.conftest import data_dir
 
@@ -45,11 +45,20 @@ def test_few_odd_vectors_are_searched_exactly(spark):
     assert search(spark, [(3, None, "x")], 20) == {}
 
 
-def test_recall_with_many_copies(spark):
+def test_vectors_of_another_width_take_no_part(spark):
+    rows = [(i, [float(i), 1.0, 2.0]) for i in range(6)]
+    found = search(spark, [(*r, "x") for r in [*rows, (6, [9.0]), (7, [9.0, 9.0]), (8, [])]], 3)
+    assert found == brute_force(rows, 3)
+
+
+@pytest.mark.parametrize("spread", [0, 0.7])
+def test_recall_with_many_copies(spark, spread):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(3000, 16))
     vectors[1000:2000] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    # With a spread, vectors differ in length.
+    vectors *= np.exp(spread * random.normal(size=3000))[:, None]
     rows = [(i, [float(x) for x in v.astype(np.float32)]) for i, v in enumerate(vectors)]
     found = search(spark, [(*r, "x") for r in rows], 20, neighbours.Index(part_rows=300))
     expected = brute_force(rows, 20)
@@ -98,6 +107,56 @@ def test_given_token_counts_meet_the_target_weights(spark):
     assert drawn == pytest.approx({"en": 10_000, "de": 10_000}, abs=20)
 
 
+def slow_mix(rows, budgets, mix):
+    """Ids and epochs drawn from each leaf, going through its stream one by one.
+    ``rows`` has leaf, place in the epochs' orders, id and tokens."""
+    drawn = []
+    for leaf, budget in budgets.items():
+        docs = [r for r in rows if r[0] == leaf]
+        for epoch in range(mix.epochs):
+            for _, places, doc_id, tokens in sorted(docs, key=lambda r: r[1][epoch]):
+                budget -= tokens
+                if budget < 0:
+                    break
+                drawn.append((doc_id, epoch))
+            if budget < 0:
+                break
+    return sorted(drawn)
+
+
+def test_prefixes_equal_a_slow_selection(spark):
+    sizes = [(i, "ab"[i % 2], f"s{i % 3}", 1 + i * 37 % 90) for i in range(900)]
+    # Columns named like the operator's own.
+    names = "cut full rest edge place budget tokens w _tokens _domain _lang _source _row _times _id _size".split()
+    docs = spark.createDataFrame([(i, "x" * n, lang, source, n) for i, lang, source, n in sizes], "doc_id BIGINT, text STRING, lang STRING, source STRING, n BIGINT")
+    docs = docs.select("*", *[F.lit("kept").alias(n) for n in names])
+    mix = mixture.Mix({"one": ("s0",)}, {("one",): 2.5}, share=0.7, epochs=3)
+    found = mixture.mixed(docs, mix, "n")
+    assert found.columns == [*docs.columns, "epoch"] and all(r[n] == "kept" for r in found.limit(5).collect() for n in names)
+    leaves = collections.Counter()
+    for _, lang, source, n in sizes:
+        leaves["one" if source == "s0" else "web", lang, source] += n
+    table = spark.createDataFrame([(*k, n) for k, n in leaves.items()], "_domain STRING, _lang STRING, _source STRING, tokens BIGINT")
+    budgets = {tuple(r)[:3]: math.floor(r.budget + 1e-6) for r in mixture.leaf_budgets(table, mix).collect()}
+    places = [F.xxhash64(F.lit(mix.seed), F.lit(e).cast("long"), "doc_id", F.octet_length("text")) for e in range(mix.epochs)]
+    order = {r.doc_id: r.places for r in docs.select("doc_id", F.array(*places).alias("places")).collect()}
+    rows = [(("one" if source == "s0" else "web", lang, source), order[i], i, n) for i, lang, source, n in sizes]
+    assert len(budgets) == 6
+    # Whole epochs come in any order, the last one as a prefix of its own order.
+    expected = slow_mix(rows, budgets, mix)
+    assert sorted((r.doc_id, r.epoch) for r in found.select("doc_id", "epoch").collect()) == expected
+
+
+def test_drawn_tokens_are_near_the_budgets(spark):
+    docs = documents(spark, data_dir("sf0.01"))
+    count = jobs.bpe.encoding(jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")).encode_ordinary
+    drawn, estimated = collections.Counter(), collections.Counter()
+    for r in jobs.with_token_counts(docs, "n").collect():
+        drawn[r.lang] += len(count(r.text or ""))
+        estimated[r.lang] += r.n
+    assert len(drawn) > 3 and all(estimated[k] == pytest.approx(n, rel=0.03) for k, n in drawn.items() if n > 5000)
+
+
 def test_mixing_an_empty_table(spark):
     assert mixture.mixed(corpus(spark, {}), MIX).count() == 0
 
@@ -115,3 +174,15 @@ def test_stages_narrow_the_corpus(spark):
         before = after
     assert all(labels.get(i, 1) for i in before)
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_stages_take_odd_tables(spark):
+    folder = data_dir("sf0.001")
+    columns = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars INT"
+    good = documents(spark, folder).orderBy(F.length("text").desc()).first()
+    odd = [tuple(good), tuple(good), (None, None, None, None, None), (7, "", "en", None, 0), (7, None, None, "src1", None)]
+    for rows in ([], odd):
+        docs = spark.createDataFrame(rows, columns).withColumn("cut", F.lit(1)).withColumn("score", F.lit("x"))
+        for name, stage in corpus_pipeline.STAGES:
+            docs = stage(spark, docs, folder).checkpoint()
+            assert docs.count() <= len(rows) * 2, name

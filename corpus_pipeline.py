@@ -32,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents drawn to the target weights; one taken in two epochs appears twice."""
-    return mixture.mixed(docs, jobs.SOURCE_MIX).select(*docs.columns)
+    counted = jobs.with_token_counts(docs, "_tokens_of_text")
+    return mixture.mixed(counted, jobs.SOURCE_MIX, "_tokens_of_text").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

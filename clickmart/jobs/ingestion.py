@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmart.config import configure, new_work_dir
+from clickmart.config import configure, ensure_checkpoint_dir, new_work_dir
 from clickmart.operators.marts import raw_monitoring
 from clickmart.plans.ingest import LoadPlan, load_hours, plan_load
+from clickmart.plans.pipeline import bootstrap, reload_planned
 from clickmart.plans.warehouse import Warehouse
 from clickmart.schemas import GEO, LOAD_HOUR
 from clickmart.sources import archives, feeds
@@ -74,10 +75,20 @@ def parse_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.parse_feed(feeds.with_line_status(_lines(spark, data_dir)), GEO)
 
 
-def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members and lines of the bucket's zip archives."""
-    configure(spark)
-    return archives.archive_scan(read_table(spark, data_dir, "feed_zips"))
+def archive_scan(
+    spark: SparkSession, data_dir: str, first_hour: str | None = None, last_hour: str | None = None
+) -> DataFrame:
+    """Members and lines of the bucket's zip archives, or only of those of a range
+    of hours.  Where they differ from the delivered listing and lines is written to
+    the warehouse's ``archive_differences``."""
+    zips, listing = read_table(spark, data_dir, "feed_zips"), _listing(spark, data_dir)
+    if first_hour is not None:
+        zips, listing = (archives.archives_between(t, first_hour, last_hour) for t in (zips, listing))
+    ensure_checkpoint_dir(spark)
+    scan = archives.archive_scan(zips).checkpoint()
+    report = new_warehouse(spark, data_dir, "archive_scan").archive_differences
+    report.append(archives.differences(scan, listing, _lines(spark, data_dir)))
+    return scan
 
 
 def stamp_load_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +125,13 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the feed day twice, the second time replacing its hours; the
-    counts equal those of a single load."""
+    """Load the feed day twice, the second time replacing its hours, with core
+    and the marts following; the counts equal those of a single load."""
     warehouse = new_warehouse(spark, data_dir, "reload_hours")
     plan = feed_day_plan(spark, data_dir)
+    bootstrap(warehouse)
     load_hours(warehouse, plan)
-    load_hours(warehouse, plan, replace=True)
+    reload_planned(warehouse, plan, retract=True)
     tables = {
         t: df.filter((F.col(LOAD_HOUR) >= F.lit(FEED_DAY_FIRST_HOUR).cast("timestamp_ntz"))
                      & (F.col(LOAD_HOUR) < F.lit(FEED_DAY_END).cast("timestamp_ntz")))

@@ -33,6 +33,7 @@ QUARANTINE_SCHEMA = StructType(
         StructField("reason", StringType()),
     ]
 )
+DIFFERENCE_SCHEMA = StructType([*QUARANTINE_SCHEMA.fields[:3], StructField("only_in", StringType())])
 MISSING_SCHEMA = StructType(
     [
         StructField("base", StringType()),
@@ -101,6 +102,11 @@ class Warehouse:
     def missing(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/reports/missing_files", MISSING_SCHEMA)
 
+    @property
+    def archive_differences(self) -> VersionedTable:
+        """Members and lines that only the archives or only their listing have."""
+        return VersionedTable(self.spark, f"{self.root}/reports/archive_differences", DIFFERENCE_SCHEMA)
+
     @property
     def waiting(self) -> VersionedTable:
         """Stores' hours that a stream could not load yet, each with its reasons."""

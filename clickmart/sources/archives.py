@@ -226,6 +226,28 @@ def archive_scan(archives: DataFrame) -> DataFrame:
     return files.mapInArrow(_unzip, UNZIPPED_SCHEMA)
 
 
+def differences(scan: DataFrame, listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Members (without ``line_no``) and lines of the listed archives that only the
+    scanned ``archive`` or only the ``listing`` and its lines have, in this form."""
+    listed = listing.select("archive_path").distinct()
+    found = scan.join(listed, "archive_path", "left_semi")
+    pairs = [
+        (found, listing, ["archive_path", "member", "size_bytes"]),
+        (found.filter("line_no > 0"), lines.join(listed, "archive_path", "left_semi"),
+         ["archive_path", "member", "line_no", "line"]),
+    ]
+    reports = []
+    for ours, theirs, columns in pairs:
+        rows = ours.select(*columns).distinct().withColumn("_n", F.lit(1)).unionByName(
+            theirs.select(*columns).distinct().withColumn("_n", F.lit(-1))
+        )
+        differ = rows.groupBy(*columns).agg(F.sum("_n").alias("_n")).filter("_n != 0")
+        line_no = F.col("line_no") if "line_no" in columns else F.lit(None).cast("int").alias("line_no")
+        only_in = F.when(F.col("_n") > 0, "archive").otherwise("listing").alias("only_in")
+        reports.append(differ.select("archive_path", "member", line_no, only_in))
+    return reports[0].unionByName(reports[1])
+
+
 def archives_between(archives: DataFrame, first_hour: str, last_hour: str) -> DataFrame:
     """Archives whose path names a load hour in ``[first_hour, last_hour]``."""
     hour = path_parts(F.col("archive_path"))["load_hour"]

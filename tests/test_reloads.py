@@ -22,7 +22,7 @@ from clickmart.plans.ingest import LoadError, LoadPlan, load_hours, plan_load
 from clickmart.plans.pipeline import run_hours
 from clickmart.plans.warehouse import Warehouse
 from clickmart.schemas import RAW_SCHEMAS, RAW_TABLES
-from clickmart.sources.archives import archive_scan
+from clickmart.sources.archives import archive_scan, differences
 from clickmart.sources.feeds import parse_feed, with_line_status
 from clickmart.streaming.sessions import archive_loader, loader
 from tests.conftest import assert_same_rows, data_dir
@@ -280,3 +280,23 @@ def test_hourly_conversion_rate(spark):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     found = [tuple(r) for r in dashboard.hourly_conversion_rate(spark, folder).collect()]
     assert_same_rows(found, con.execute(CONVERSION_SQL).fetchall())
+
+
+def test_archives_that_differ_from_their_listing_are_reported(spark):
+    at = path("geo", 1)
+    scan = spark.createDataFrame(
+        [(at, "a", 4, 1, "x"), (at, "a", 4, 2, "y"), (at, "empty", 0, None, None), (path("geo", 2), "a", 1, 1, "z")],
+        "archive_path STRING, member STRING, size_bytes BIGINT, line_no INT, line STRING",
+    )
+    listing = spark.createDataFrame(
+        [(at, "a", 4), (at, "empty", 1)], "archive_path STRING, member STRING, size_bytes BIGINT"
+    )
+    lines = spark.createDataFrame(
+        [(at, "a", 1, "x"), (at, "a", 2, "other"), (at, "a", 3, "more")],
+        "archive_path STRING, member STRING, line_no INT, line STRING",
+    )
+    found = {(r.member, r.line_no, r.only_in) for r in differences(scan, listing, lines).collect()}
+    assert found == {
+        ("empty", None, "archive"), ("empty", None, "listing"),
+        ("a", 2, "archive"), ("a", 2, "listing"), ("a", 3, "listing"),
+    }

@@ -211,6 +211,18 @@ CORE_EVENTS_INCREMENTAL_SQL = with_ctes(
     RAW_DEFAULTS_CTES, CORE_INCREMENTAL_CTE, select="SELECT * FROM core"
 )
 
+# Core rows that waited two load hours for their side rows.
+CORE_EVENTS_STREAM_SQL = with_ctes(
+    RAW_DEFAULTS_CTES,
+    f"""core AS ({_CORE_SELECT}
+  LEFT JOIN l ON l.event_id = b.event_id
+    AND abs(date_diff('hour', l.file_key_date, b.file_key_date)) <= 2
+  LEFT JOIN g ON g.click_id = b.click_id AND g.first_seen <= b.file_key_date + INTERVAL 2 HOUR
+  LEFT JOIN d ON d.click_id = b.click_id AND d.first_seen <= b.file_key_date + INTERVAL 2 HOUR
+)""",
+    select="SELECT * FROM core",
+)
+
 
 def purchase_sql(select: str, ctes: tuple[str, ...] = ()) -> str:
     """A statement over the purchase steps of core rows (``purchases`` and the
@@ -790,3 +802,29 @@ FROM weeks LEFT JOIN (
   SELECT user_domain_id, cohort_week, ((week - cohort_week) // 7)::INT AS week_no FROM active JOIN users USING (user_domain_id)
 ) USING (cohort_week, week_no)
 GROUP BY cohort_week, week_no, cohort_users"""
+
+# People: everything that chains of device rows link.
+USER_IDENTITIES_SQL = """
+WITH RECURSIVE named AS (
+  SELECT row_number() OVER () AS r, * FROM (
+    SELECT DISTINCT user_domain_id, user_custom_id, click_id FROM raw_device_events)
+),
+node AS (
+  SELECT r, 0 AS rank, 'user_domain_id' AS kind, user_domain_id AS value FROM named WHERE user_domain_id <> ''
+  UNION ALL SELECT r, 1, 'user_custom_id', user_custom_id FROM named WHERE user_custom_id <> ''
+  UNION ALL SELECT r, 2, 'click_id', click_id FROM named WHERE click_id <> ''
+),
+link AS (
+  SELECT DISTINCT x.rank AS a_rank, x.value AS a, y.rank AS b_rank, y.value AS b
+  FROM node x JOIN node y ON x.r = y.r
+),
+reach AS (
+  SELECT a_rank, a, b_rank, b FROM link
+  UNION
+  SELECT reach.a_rank, reach.a, link.b_rank, link.b
+  FROM reach JOIN link ON link.a_rank = reach.b_rank AND link.a = reach.b
+)
+SELECT ['user_domain_id', 'user_custom_id', 'click_id'][a_rank + 1] AS kind, a AS value,
+       arg_min(b, (b_rank, b)) AS person_id, count(*) FILTER (WHERE b_rank = 2) AS sessions
+FROM reach GROUP BY a_rank, a
+"""

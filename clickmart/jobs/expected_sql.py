@@ -828,3 +828,78 @@ SELECT ['user_domain_id', 'user_custom_id', 'click_id'][a_rank + 1] AS kind, a A
        arg_min(b, (b_rank, b)) AS person_id, count(*) FILTER (WHERE b_rank = 2) AS sessions
 FROM reach GROUP BY a_rank, a
 """
+
+# Corrections of the warehouse.
+_COPIES_OF_ROWS = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, file_key_date, n FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL)"
+    for table in ("raw_browser_events", "raw_location_events", "raw_geo_events", "raw_device_events")
+)
+REPAIR_REPEATED_LOADS_SQL = f"""
+WITH hours AS (
+  SELECT table_name, file_key_date, list_reduce(list(n), lambda x, y: gcd(x, y)) AS times_loaded, sum(n) AS total
+  FROM ({_COPIES_OF_ROWS}) GROUP BY table_name, file_key_date
+)
+SELECT table_name, file_key_date, times_loaded::BIGINT AS times_loaded, total::BIGINT AS rows_before,
+       (total // times_loaded)::BIGINT AS rows_after
+FROM hours WHERE times_loaded > 1"""
+
+_ROWS_BY_TABLE = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {rows}) AS n"
+    for name, rows in {
+        "raw_browser_events": "raw_browser_events",
+        "raw_location_events": "raw_location_events",
+        "raw_geo_events": "raw_geo_events",
+        "raw_device_events": "raw_device_events",
+        "core_events": f"({CORE_EVENTS_SQL})",
+        "purchases": f"({PURCHASES_SQL})",
+        "hourly_events": f"({HOURLY_EVENTS_SQL})",
+    }.items()
+)
+# The inner tables hide the delivered ones of the same name.
+ERASE_USERS_SQL = f"""
+WITH asked AS (
+  SELECT * FROM raw_device_events WHERE lower(user_custom_id) LIKE '%@inbox.example'
+), users AS (
+  SELECT DISTINCT user_domain_id FROM asked WHERE user_domain_id <> ''
+), theirs AS (
+  SELECT * FROM asked UNION ALL SELECT * FROM raw_device_events WHERE user_domain_id IN (SELECT * FROM users)
+), sessions AS (
+  SELECT DISTINCT click_id FROM theirs WHERE click_id <> ''
+), before AS ({_ROWS_BY_TABLE}), after AS (
+  WITH raw_browser_events AS (
+    SELECT * FROM main.raw_browser_events WHERE click_id NOT IN (SELECT * FROM sessions)
+  ), raw_location_events AS (
+    SELECT * FROM main.raw_location_events
+    WHERE event_id NOT IN (SELECT event_id FROM main.raw_browser_events WHERE click_id IN (SELECT * FROM sessions))
+       OR event_id IN (SELECT event_id FROM raw_browser_events)
+  ), raw_geo_events AS (
+    SELECT * FROM main.raw_geo_events WHERE click_id NOT IN (SELECT * FROM sessions)
+  ), raw_device_events AS (
+    SELECT * FROM main.raw_device_events
+    WHERE click_id NOT IN (SELECT * FROM sessions) AND user_domain_id NOT IN (SELECT * FROM users)
+      AND NOT coalesce(lower(user_custom_id) LIKE '%@inbox.example', false)
+  )
+  {_ROWS_BY_TABLE}
+)
+SELECT table_name, before.n AS rows_before, after.n AS rows_after FROM before JOIN after USING (table_name)"""
+
+# Carts of known shoppers, by e-mail over all their sessions.
+CART_REMINDERS_SQL = """
+WITH views AS (
+  SELECT DISTINCT br.click_id, br.event_timestamp, br.event_id, coalesce(lo.page_url_path, '') AS path
+  FROM raw_browser_events br JOIN raw_location_events lo ON lo.event_id = br.event_id WHERE br.click_id <> ''
+), typed AS (
+  SELECT *, CASE WHEN lower(path) LIKE '/product_%' THEN 'product' ELSE substr(lower(path), 2) END AS kind FROM views
+), steps AS (
+  SELECT *, lead(kind) OVER w AS next_kind, lead(event_timestamp) OVER w AS added_at FROM typed
+  WINDOW w AS (PARTITION BY click_id ORDER BY event_timestamp, event_id, path)
+), shoppers AS (
+  SELECT DISTINCT click_id, user_custom_id FROM raw_device_events WHERE user_custom_id <> ''
+), confirmed AS (
+  SELECT user_custom_id, event_timestamp AS bought_at FROM typed JOIN shoppers USING (click_id) WHERE kind = 'confirmation'
+)
+SELECT DISTINCT user_custom_id, lower(path) AS product, added_at FROM steps JOIN shoppers s USING (click_id)
+WHERE kind = 'product' AND next_kind = 'cart'
+  AND added_at + INTERVAL 24 HOUR <= (SELECT max(event_timestamp) FROM raw_browser_events)
+  AND NOT EXISTS (FROM confirmed c WHERE c.user_custom_id = s.user_custom_id AND c.bought_at > added_at
+                    AND c.bought_at <= added_at + INTERVAL 24 HOUR)"""

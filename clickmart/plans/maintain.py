@@ -18,6 +18,8 @@ never read and overwritten in one step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,16 +67,17 @@ def new_core_rows(
     geo: DataFrame,
     device: DataFrame,
     max_rows: int,
+    build: Callable[..., DataFrame] = core_events_incremental,
 ) -> DataFrame:
-    """Core rows of newly loaded browser rows, each seeing the side rows
-    loaded by its own load hour.
+    """Core rows of newly loaded browser rows, by default each seeing the side
+    rows loaded by its own load hour.
 
     Location rows are first narrowed to the new events with a semi-join, so
     only matching rows reach the enrichment join.
     """
     ids = browser_new.select("event_id").distinct()
     sessions = browser_new.select("click_id").distinct()
-    return core_events_incremental(
+    return build(
         browser_new,
         location.join(ids, "event_id", "left_semi"),
         geo.join(sessions, "click_id", "left_semi"),

@@ -3,6 +3,7 @@
 Raw tables are the delivered history (read-only, one Parquet table per feed
 in ``history_dir``) plus the batches the loader appends under
 ``<root>/raw/<table>``, where each row also carries its store's archive base.
+Delivered hours that were corrected since stand under ``<root>/history/<table>``.
 Core, marts and load reports live beside them.
 """
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
+from clickmart.operators.core import core_events, core_events_incremental
 from clickmart.plans.storage import VersionedTable
 from clickmart.schemas import (
     CORE_SCHEMA,
@@ -53,11 +55,25 @@ MART_SCHEMAS = {
 }
 
 
+def _without_hours(rows: DataFrame, replacing: VersionedTable) -> DataFrame:
+    """``rows`` of load hours that ``replacing`` has not replaced."""
+    replaced = replacing.replaced_hours()
+    if replaced is None:
+        return rows
+    # One row per replaced hour: a small table.
+    return rows.join(F.broadcast(replaced.select(LOAD_HOUR).distinct()), LOAD_HOUR, "left_anti")
+
+
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, history_dir: str | None = None):
+    """With ``as_loaded``, a core row sees only the side rows loaded by its own
+    load hour; otherwise it sees those of any hour."""
+
+    def __init__(self, spark: SparkSession, root: str, history_dir: str | None = None, as_loaded: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         self.history_dir = history_dir
+        self.as_loaded = as_loaded
+        self.build_core = core_events_incremental if as_loaded else core_events
 
     def raw_table(self, table: str) -> VersionedTable:
         """Loaded rows of one raw table; a reload replaces only its own store's hours."""
@@ -66,21 +82,25 @@ class Warehouse:
             self.spark, f"{self.root}/raw/{table}", schema, hourly=True, replace_by=(LOAD_HOUR, "base")
         )
 
+    def corrected_history(self, table: str) -> VersionedTable:
+        """Rows that stand in for delivered load hours."""
+        return VersionedTable(self.spark, f"{self.root}/history/{table}", RAW_SCHEMAS[table], hourly=True)
+
+    def read_history(self, table: str, start: str | None = None, end: str | None = None) -> DataFrame:
+        """Delivered rows of one raw table, as corrected.  They do not say which
+        store they came from, so a load hour that any store's reload replaced has
+        lost all of them."""
+        corrected = self.corrected_history(table)
+        history = corrected.read(start, end)
+        if self.history_dir:
+            delivered = scan_table(self.spark, table, [table_path(self.history_dir, table)], start, end)
+            history = history.unionByName(_without_hours(delivered, corrected)) if corrected.exists() else delivered
+        return _without_hours(history, self.raw_table(table))
+
     def read_raw(self, table: str, start: str | None = None, end: str | None = None) -> DataFrame:
-        """Delivered history plus loaded batches of one raw table.  Delivered
-        rows do not say which store they came from, so a load hour that any
-        store's reload replaced has lost all of them."""
+        """Delivered history plus loaded batches of one raw table."""
         loaded = self.raw_table(table).read(start, end).drop("base")
-        if not self.history_dir:
-            return loaded
-        history = scan_table(
-            self.spark, table, [table_path(self.history_dir, table)], start, end
-        )
-        replaced = self.raw_table(table).replaced_hours()
-        if replaced is not None:
-            # One row per replaced hour: a small table.
-            history = history.join(F.broadcast(replaced.select(LOAD_HOUR).distinct()), LOAD_HOUR, "left_anti")
-        return loaded.unionByName(history)
+        return loaded.unionByName(self.read_history(table, start, end))
 
     def raw_tables(self) -> dict[str, DataFrame]:
         return {t: self.read_raw(t) for t in RAW_TABLES}

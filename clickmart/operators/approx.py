@@ -19,6 +19,8 @@ from clickmart.schemas import LOAD_HOUR
 HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most 1 / 10,000 of the group's rows.
 QUANTILE_ACCURACY = 10_000
+# Paths that a summary of frequent paths keeps: an error of at most 0.035 % of all rows.
+TRACKED_PATHS = 10_000
 
 
 def approx_distinct(col: Column) -> Column:
@@ -78,17 +80,17 @@ def approx_load_delay_quantiles(browser: DataFrame) -> DataFrame:
 
 
 def approx_top_pages(location: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` most viewed page paths with their view counts.
+    """The ``k`` most viewed page paths with estimated view counts.
 
-    Counting per path is combined inside every task before the shuffle, so the
-    shuffle carries at most one row per path and task.  The counts are exact,
-    which meets any error bound, and every path holding more than 1% of all
-    rows is returned whenever at most ``k`` paths do.
+    Each task keeps a summary of frequent paths and only these are shuffled and
+    merged, so the work after the scan does not grow with the number of distinct
+    paths.  An estimate is off by at most ``3.5 / TRACKED_PATHS`` of all rows, so a
+    path above 1 % is among the first ``k`` unless ``k`` others are about as frequent.
     """
+    top = F.expr(f"approx_top_k(page_url_path, {k}, {TRACKED_PATHS})")
     return (
         location.filter(F.col("page_url_path").isNotNull())
-        .groupBy("page_url_path")
-        .agg(F.count(F.lit(1)).cast("double").alias("views_estimate"))
-        .orderBy(F.col("views_estimate").desc(), F.col("page_url_path"))
-        .limit(k)
+        .agg(top.alias("_top"))
+        .select(F.inline("_top"))
+        .select(F.col("item").alias("page_url_path"), F.col("count").cast("double").alias("views_estimate"))
     )

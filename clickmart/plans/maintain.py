@@ -12,7 +12,7 @@ Two merge rules exist:
   the same mart as one full rebuild.
 
 Hourly event counts are refreshed by recounting only the event hours that new
-core rows touch.  Every write goes to a new committed batch, so a mart is
+core rows touch, or by adding and subtracting the rows that core gained and lost.  Every write goes to a new committed batch, so a mart is
 never read and overwritten in one step.
 """
 
@@ -61,6 +61,14 @@ def refresh_hourly_events(core: DataFrame, old: DataFrame, new_core: DataFrame)
     return replace_groups(old, recount, touched, "hr")
 
 
+def shift_hourly_events(old: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """Hourly counts after core gained and lost rows, without reading its other
+    rows; an hour that no longer has events loses its row."""
+    gone = hourly_events(removed).select("hr", (-F.col("cnt")).alias("cnt"))
+    changed = old.unionByName(hourly_events(added)).unionByName(gone)
+    return changed.groupBy("hr").agg(F.sum("cnt").alias("cnt")).filter(F.col("cnt") != 0)
+
+
 def new_core_rows(
     browser_new: DataFrame,
     location: DataFrame,

@@ -112,7 +112,13 @@ class Warehouse:
         )
 
     def mart(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/marts/{name}", MART_SCHEMAS[name])
+        """A mart; the purchases of single sessions can be replaced."""
+        return VersionedTable(
+            self.spark,
+            f"{self.root}/marts/{name}",
+            MART_SCHEMAS[name],
+            replace_by=("click_id",) if name == "purchases" else (LOAD_HOUR,),
+        )
 
     @property
     def quarantine(self) -> VersionedTable:

@@ -20,7 +20,7 @@ from clickmart.config import max_rows_per_task
 from clickmart.operators.reminders import WITHIN, left_in_cart
 from clickmart.plans.storage import VersionedTable
 from clickmart.schemas import BROWSER, DEVICE, LOCATION
-from clickmart.streaming.sessions import epoch_batch
+from clickmart.streaming.sinks import epoch_batch
 
 SHOPPER = "user_custom_id"
 # What is kept of each feed.

@@ -18,14 +18,17 @@ def hourly_event_counts(browser: DataFrame) -> DataFrame:
     )
 
 
-def load_hour_counts(streams: dict[str, DataFrame]) -> DataFrame:
-    """Rows per load hour and raw table over several feed streams."""
+def load_hours(streams: dict[str, DataFrame]) -> DataFrame:
+    """Load hour and raw table of every row of several feed streams."""
     tagged = [
         df.select(LOAD_HOUR, F.lit(name).alias("table_name")) for name, df in sorted(streams.items())
     ]
-    return reduce(DataFrame.unionByName, tagged).groupBy(LOAD_HOUR, "table_name").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def load_hour_counts(rows: DataFrame) -> DataFrame:
+    """Rows per load hour and raw table."""
+    return rows.groupBy(LOAD_HOUR, "table_name").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def sliding_hour_counts(browser: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:

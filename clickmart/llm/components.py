@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.texts import stored
+from clickmart.config import stored
 
 
 def _pull_to_smallest(links: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmart.llm.texts import slices, stored
+from clickmart.config import stored
+from clickmart.llm.texts import slices
 
 PRICES = {"K": 0, "R": 3, "D": 4, "I": 3}
 TRUNCATED_PRICE = 3

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from clickmart.llm.texts import TEXT, slices, stored, text_fields, texts_of
+from clickmart.config import stored
+from clickmart.llm.texts import TEXT, slices, text_fields, texts_of
 
 # The end of a text counts as a word; it also stands before the next text's
 # first word.  Only empty byte strings have this hash.

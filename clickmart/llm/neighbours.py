@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmart.llm.texts import stored
+from clickmart.config import stored
 
 
 @dataclass(frozen=True)

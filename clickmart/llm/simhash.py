@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmart.config import stored
 from clickmart.llm.components import components
-from clickmart.llm.texts import stored, text_fields
+from clickmart.llm.texts import text_fields
 
 BITS = 64
 HASH_SEED = 42

@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickmart.config import new_work_dir
-from clickmart.llm.texts import slices, stored, texts_of
+from clickmart.config import new_work_dir, stored
+from clickmart.llm.texts import slices, texts_of
 
 PART_FIELDS = (
     "part INT, file STRING, id_bytes INT, n_docs BIGINT, null_ids BIGINT, n_tokens BIGINT"

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from clickmart.llm.texts import stored
+from clickmart.config import stored
+
 
 BLOCK_ROWS = 4096
 # Row blocks that one task of a transposed product multiplies and adds up.

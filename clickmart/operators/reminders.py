@@ -16,7 +16,7 @@ WITHIN = "INTERVAL '24' HOUR"
 REMINDER_KEY = ["user_custom_id", "product", "added_at"]
 
 
-def cart_additions(views: DataFrame, max_rows: int) -> DataFrame:
+def cart_additions(views: DataFrame, max_rows: int, session_rows: DataFrame | None = None) -> DataFrame:
     """``click_id``, ``product`` and ``added_at`` of each product view whose session
     goes straight on to the cart, and the ``confirmation`` views with their time."""
     kind = page_type("page_url_path")
@@ -24,8 +24,8 @@ def cart_additions(views: DataFrame, max_rows: int) -> DataFrame:
     views = views.select("*", F.when(kind == "cart", F.col("event_timestamp").cast("string")).otherwise("").alias("_cart"))
     order = [F.col("event_timestamp"), F.col("event_id"), F.col("page_url_path")]
     ahead = in_sessions(
-        split_sessions(views, "click_id", "event_timestamp", max_rows),
-        lambda rows, sliced: lead_in_session(rows, "click_id", order, "_cart", 1, "", "_next", sliced),
+        split_sessions(views, "click_id", "event_timestamp", max_rows, session_rows),
+        lambda rows, sliced: lead_in_session(rows, "click_id", order, "_cart", 1, "", "_next", sliced, more=False),
     )
     added = (kind == "product") & (F.col("_next") != "")
     return ahead.filter(added | (kind == "confirmation")).select(
@@ -35,14 +35,20 @@ def cart_additions(views: DataFrame, max_rows: int) -> DataFrame:
     )
 
 
-def left_in_cart(views: DataFrame, shoppers: DataFrame, max_rows: int) -> DataFrame:
+def left_in_cart(
+    views: DataFrame, shoppers: DataFrame, max_rows: int, session_rows: DataFrame | None = None
+) -> DataFrame:
     """Products that no session of the same e-mail checked out within a day after
     they were added.
 
     ``views`` are distinct ``(click_id, event_timestamp, event_id, page_url_path)``,
-    ``shoppers`` distinct ``(click_id, user_custom_id)``.
+    ``shoppers`` distinct ``(click_id, user_custom_id)``.  ``session_rows`` may give
+    the sizes of sessions, as for :func:`split_sessions`, where counting ``views``
+    would work them out twice.
     """
-    steps = cart_additions(views, max_rows).join(shoppers, "click_id").select(*REMINDER_KEY).distinct()
+    added = cart_additions(views, max_rows, session_rows)
+    # Few rows, read once to find large shoppers and once to look ahead.
+    steps = added.join(shoppers, "click_id").select(*REMINDER_KEY).distinct().checkpoint()
     confirmed = F.col("product").isNull()
     followed = in_sessions(
         split_sessions(steps, "user_custom_id", "added_at", max_rows),

@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from clickmart.config import max_rows_per_task
 from clickmart.operators.reminders import WITHIN, left_in_cart
+from clickmart.operators.sessions import session_spans
 from clickmart.plans.storage import VersionedTable
 from clickmart.schemas import BROWSER, DEVICE, LOCATION
 from clickmart.streaming.sinks import epoch_batch
@@ -72,7 +73,8 @@ class CartReminders:
             views = browser.join(shoppers.select("click_id").distinct(), "click_id", "left_semi")
             paths = location.select("event_id", F.coalesce("page_url_path", F.lit("")).alias("page_url_path"))
             views = views.join(paths, "event_id").distinct()
-            self.left.replace_hours(left_in_cart(views, shoppers, max_rows_per_task(self.spark)), people)
+            left = left_in_cart(views, shoppers, max_rows_per_task(self.spark), session_spans(browser))
+            self.left.replace_hours(left, people)
 
         return process
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmart.config import max_rows_per_task
-from clickmart.jobs.common import core_from_dir, core_of, purchases_from_dir, raw_feeds, session_sizes
+from clickmart.jobs.common import core_from_dir, purchases_from_dir, raw_feeds, session_sizes
 from clickmart.operators import approx, marts, paths, quality
+from clickmart.operators.core import core_events_in_slices
 
 
 def hourly_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +46,9 @@ def orphan_side_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = raw_feeds(spark, data_dir)
-    return paths.page_transitions(
-        core_of(spark, feeds), max_rows_per_task(spark), session_sizes(feeds)
-    )
+    return paths.page_transitions(core_events_in_slices(
+        feeds.browser, feeds.location, feeds.geo, feeds.device, max_rows_per_task(spark), session_sizes(feeds)
+    ))
 
 
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,25 +6,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickmart.config import stored
 from clickmart.functions.pages import CART_PATH, CONFIRMATION_PATH, FUNNEL_STAGES, page_type
+from clickmart.functions.skew import HOT, SLICE
 from clickmart.functions.times import hour_of
 from clickmart.operators.purchases import KEY, session_order
-from clickmart.operators.sessions import in_sessions, lead_in_session, min_after_in_session, split_sessions
+from clickmart.operators.sessions import in_sessions, lead_in_session, min_after_in_session, ordered_window, split_sessions
 
 
-def page_transitions(
-    core: DataFrame, max_rows: int, session_rows: DataFrame | None = None
-) -> DataFrame:
+def page_transitions(core: DataFrame) -> DataFrame:
     """Counts of (page type, next page type) over every core row of every
-    session; the last view of a session goes to ''."""
+    session; the last view of a session goes to ''.
 
-    def with_next(rows: DataFrame, sliced: bool) -> DataFrame:
-        return lead_in_session(rows, KEY, session_order(), "page_url_path", 1, "", "_next", sliced)
-
-    parts = split_sessions(core, KEY, "event_timestamp", max_rows, session_rows)
-    return in_sessions(parts, with_next).groupBy(
-        page_type("page_url_path").alias("from_type"), page_type("_next").alias("to_type")
-    ).agg(F.count(F.lit(1)).alias("transitions"))
+    ``core`` has ``_slice`` and ``_hot``, see :func:`core_events_in_slices`.  Views
+    are counted within their slice; the last view of a large session's slice then
+    meets the first one of the next slice.
+    """
+    in_slice = ordered_window(KEY, session_order(), sliced=True)
+    following = F.lead("page_url_path").over(in_slice)
+    rows = core.select(
+        KEY,
+        SLICE,
+        page_type("page_url_path").alias("from_type"),
+        page_type(F.coalesce(following, F.lit(""))).alias("to_type"),
+        (F.col(HOT) & (F.row_number().over(in_slice) == 1)).alias("_first"),
+        (F.col(HOT) & following.isNull()).alias("_last"),
+    )
+    at_edge = F.col("_first") | F.col("_last")
+    place = [F.when(at_edge, F.col(c)).alias(c) for c in (KEY, SLICE)]
+    # One row per pair of types, and two per slice of a large session.
+    counts = stored(
+        rows.groupBy("from_type", "to_type", "_first", "_last", *place).agg(F.count(F.lit(1)).alias("transitions")),
+        "page-transitions",
+    )
+    slices = Window.partitionBy(KEY).orderBy(SLICE)
+    next_slice = counts.filter("_first").select(
+        KEY, SLICE, F.coalesce(F.lead("from_type").over(slices), F.lit("")).alias("to_type")
+    )
+    crossing = counts.filter("_last").drop("to_type").join(next_slice, [KEY, SLICE])
+    pair = ["from_type", "to_type"]
+    together = counts.filter("NOT _last").select(*pair, "transitions").unionByName(crossing.select(*pair, "transitions"))
+    return together.groupBy(*pair).agg(F.sum("transitions").alias("transitions"))
 
 
 def page_views(browser: DataFrame, location: DataFrame) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from clickmart.functions.skew import hot_keys, salted_join
 from clickmart.jobs import dashboard, monitoring, purchase, streams
 from clickmart.config import MAX_ROWS_PER_TASK_KEY
+from clickmart.operators.core import core_events, core_events_in_slices, estimated_session_rows, sessions_with_page
+from clickmart.operators.paths import page_transitions
+from clickmart.schemas import BROWSER, DEVICE, GEO, LOCATION
+from tests.builders import BASE_TIME, feeds, session_views
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -45,3 +51,32 @@ def test_sliced_session_windows(shared):
     plain = _collect(streams.session_inactivity_windows(shared, folder))
     shared.conf.set(MAX_ROWS_PER_TASK_KEY, "5")
     assert_same_rows(_collect(streams.session_inactivity_windows(shared, folder)), plain)
+
+
+def test_transitions_meet_across_slices(shared):
+    """A made-up session cut into slices, one of them without views."""
+    paths = ["/home", "/product_1", "/cart", "/home"]
+    browser, location = session_views("big", paths)
+    late, late_tags = session_views("big", ["/payment"], start=BASE_TIME + dt.timedelta(seconds=60))
+    late[0]["event_id"] = late_tags[0]["event_id"] = "late"
+    small, small_tags = session_views("small", ["/home"])
+    tables = feeds(shared, browser + late + small, location + late_tags + small_tags, [], [])
+    sides = [tables[t] for t in (BROWSER, LOCATION, GEO, DEVICE)]
+    sizes = estimated_session_rows(tables[BROWSER], tables[GEO], tables[DEVICE])
+    core = core_events_in_slices(*sides, 1, sizes)
+    assert core.filter("_hot").select("_slice").distinct().count() == 2
+    assert_same_rows(
+        _collect(page_transitions(core)),
+        [("home", "product", 1), ("product", "cart", 1), ("cart", "home", 1), ("home", "payment", 1), ("payment", "", 1), ("home", "", 1)],
+    )
+
+
+def test_core_of_some_sessions(shared):
+    rows = [session_views(name, pages) for name, pages in {"a": ["/home", "/Confirmation"], "b": ["/home"], "c": ["/confirmation"]}.items()]
+    browser, location = (sum(side, []) for side in zip(*rows))
+    tables = feeds(shared, browser, location, [], [])
+    sides = [tables[t] for t in (BROWSER, LOCATION, GEO, DEVICE)]
+    found = sessions_with_page(tables[BROWSER], tables[LOCATION], "/confirmation")
+    assert {r["click_id"] for r in found.collect()} == {"a", "c"}
+    # A limit of one row puts both views of session a into salted parts.
+    assert_same_rows(_collect(core_events(*sides, 1, found)), _collect(core_events(*sides, 100).filter("click_id != 'b'")))

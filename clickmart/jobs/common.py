@@ -6,8 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.config import configure, max_rows_per_task
-from clickmart.operators.core import core_events, core_events_incremental, estimated_session_rows
+from clickmart.config import configure, ensure_checkpoint_dir, max_rows_per_task
+from clickmart.functions.pages import CONFIRMATION_PATH
+from clickmart.operators.core import (
+    core_events,
+    core_events_incremental,
+    estimated_session_rows,
+    sessions_with_page,
+)
 from clickmart.operators.purchases import PurchaseSteps, detect_purchases
 from clickmart.schemas import BROWSER, DEVICE, GEO, LOCATION
 from clickmart.sources.tables import read_raw
@@ -37,6 +43,22 @@ def raw_feeds(
     )
 
 
+def converting_core(
+    spark: SparkSession, feeds: RawFeeds, among: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Core rows of the sessions that reached a confirmation page, the only ones
+    with purchases, and the estimated sizes of these sessions.  ``among`` (distinct
+    ``click_id``) limits them further."""
+    ensure_checkpoint_dir(spark)
+    found = sessions_with_page(feeds.browser, feeds.location, CONFIRMATION_PATH)
+    if among is not None:
+        found = found.join(among, "click_id", "left_semi")
+    # Session ids only, read for the core rows and for the sizes.
+    found = found.checkpoint()
+    core = core_events(feeds.browser, feeds.location, feeds.geo, feeds.device, max_rows_per_task(spark), found)
+    return core, session_sizes(feeds).join(found, "click_id", "left_semi")
+
+
 def core_of(spark: SparkSession, feeds: RawFeeds, incremental: bool = False) -> DataFrame:
     build = core_events_incremental if incremental else core_events
     return build(feeds.browser, feeds.location, feeds.geo, feeds.device, max_rows_per_task(spark))
@@ -54,9 +76,8 @@ def session_sizes(feeds: RawFeeds) -> DataFrame:
 
 def steps_from_dir(spark: SparkSession, data_dir: str) -> PurchaseSteps:
     feeds = raw_feeds(spark, data_dir)
-    return detect_purchases(
-        core_of(spark, feeds), max_rows_per_task(spark), session_sizes(feeds)
-    )
+    core, sizes = converting_core(spark, feeds)
+    return detect_purchases(core, max_rows_per_task(spark), sizes)
 
 
 def purchases_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

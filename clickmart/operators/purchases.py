@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmart.functions.pages import CONFIRMATION_PATH, is_funnel_transition, page_type
@@ -32,6 +32,7 @@ from clickmart.operators.sessions import (
     lead_in_session,
     min_after_in_session,
     next_time_in_session,
+    ordered_window,
     split_sessions,
 )
 from clickmart.schemas import (
@@ -86,12 +87,15 @@ def detect_purchases(
 
 
 def _detect(rows: DataFrame, sliced: bool) -> PurchaseSteps:
-    confirmed = rows.filter(F.col("page_url_path") == CONFIRMATION_PATH).select(KEY).distinct()
+    order = session_order()
+    is_confirmed = F.col("page_url_path") == CONFIRMATION_PATH
     if sliced:
         # A subset of the large sessions, of which there are few.
-        confirmed = F.broadcast(confirmed)
-    converting = rows.join(confirmed, KEY, "left_semi")
-    order = session_order()
+        converting = rows.join(F.broadcast(rows.filter(is_confirmed).select(KEY).distinct()), KEY, "left_semi")
+    else:
+        # In the order of the look-aheads, so that rows are shuffled and sorted once for all.
+        session = ordered_window(KEY, order, sliced).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        converting = rows.withColumn("_converts", F.max(is_confirmed).over(session)).filter("_converts").drop("_converts")
 
     next_page = lead_in_session(converting, KEY, order, "page_url_path", 1, "", "next_step", sliced)
     classified = next_page.withColumn("cur_type", page_type("page_url_path")).withColumn(

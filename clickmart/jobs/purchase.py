@@ -89,9 +89,7 @@ def purchases_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases by the stricter documented rule: a complete cart, payment,
     confirmation checkout after the product was put in the cart."""
     from clickmart.config import max_rows_per_task
-    from clickmart.jobs.common import core_of, raw_feeds, session_sizes
+    from clickmart.jobs.common import converting_core, raw_feeds
 
-    feeds = raw_feeds(spark, data_dir)
-    return ops.purchases_strict(
-        core_of(spark, feeds), max_rows_per_task(spark), session_sizes(feeds)
-    )
+    core, sizes = converting_core(spark, raw_feeds(spark, data_dir))
+    return ops.purchases_strict(core, max_rows_per_task(spark), sizes)

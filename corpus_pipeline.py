@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmart.config import new_work_dir
+from clickmart.config import new_work_dir, stored
 from clickmart.llm import bpe, jobs, mixture, quality_model, repetition, simhash
 from clickmart.llm.texts import documents
 
@@ -31,8 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents drawn to the target weights; one taken in two epochs appears twice."""
-    counted = jobs.with_token_counts(docs, "_tokens_of_text")
+    """Documents drawn to the target weights; one taken in two epochs appears twice.
+
+    Every text's own tokens count against the budgets.  The mix reads the counts
+    several times, so they are stored."""
+    ranks = jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    counted = stored(bpe.with_token_counts(docs, ranks, "_tokens_of_text"), "token-counts")
     return mixture.mixed(counted, jobs.SOURCE_MIX, "_tokens_of_text").select(*docs.columns)
 
 

@@ -157,6 +157,18 @@ def test_drawn_tokens_are_near_the_budgets(spark):
     assert len(drawn) > 3 and all(estimated[k] == pytest.approx(n, rel=0.03) for k, n in drawn.items() if n > 5000)
 
 
+def test_the_mix_counts_the_tokens_of_every_text(spark):
+    # Texts of one language and size: words, or signs that take many more tokens.
+    texts = {True: "the house and the garden " * 4, False: "q7~X#z9@" * 12 + "q7~X"}
+    count = jobs.bpe.encoding(jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")).encode_ordinary
+    rows = [(i, texts[i % 2 == 0], "en", f"src{1 + i % 2}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
+    counted = spark.createDataFrame([(*r, len(count(r[1]))) for r in rows], "doc_id BIGINT, text STRING, lang STRING, source STRING, n BIGINT")
+    expected = mixture.mixed(counted, jobs.SOURCE_MIX, "n").select(*docs.columns)
+    found = corpus_pipeline.mix_sources(spark, docs, "")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_mixing_an_empty_table(spark):
     assert mixture.mixed(corpus(spark, {}), MIX).count() == 0
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from clickmart.functions.skew import hot_keys, salted_join
 from clickmart.jobs import dashboard, monitoring, purchase, streams
+from clickmart.jobs.common import RawFeeds, converting_core
 from clickmart.config import MAX_ROWS_PER_TASK_KEY
 from clickmart.operators.core import core_events, core_events_in_slices, estimated_session_rows, sessions_with_page
+from clickmart.operators.purchases import purchases
 from clickmart.operators.paths import page_transitions
 from clickmart.schemas import BROWSER, DEVICE, GEO, LOCATION
 from tests.builders import BASE_TIME, feeds, session_views
@@ -80,3 +83,30 @@ def test_core_of_some_sessions(shared):
     assert {r["click_id"] for r in found.collect()} == {"a", "c"}
     # A limit of one row puts both views of session a into salted parts.
     assert_same_rows(_collect(core_events(*sides, 1, found)), _collect(core_events(*sides, 100).filter("click_id != 'b'")))
+
+
+def test_joins_and_windows_share_one_shuffle(spark):
+    browser, location = session_views("a", ["/product_a", "/cart", "/payment", "/confirmation"])
+    tables = feeds(spark, browser, location, [], [])
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        found = purchases(core_events(*[tables[t] for t in (BROWSER, LOCATION, GEO, DEVICE)], 100), 100)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"hashpartitioning\(click_id#\d+, (?:_salt#\w+, )?\d+\)", plan)) == 1
+        assert found.count() == 1
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_large_sessions_without_purchases_are_left_out(shared):
+    """Made-up sessions: a crawler, a busy buyer and two short ones."""
+    pages = {"crawler": ["/home"] * 9, "buyer": ["/home"] * 5 + ["/Confirmation"], "short": ["/home"], "quick": ["/confirmation"]}
+    browser, location = (sum(side, []) for side in zip(*[session_views(*p) for p in pages.items()]))
+    tables = feeds(shared, browser, location, [], [])
+    shared.conf.set(MAX_ROWS_PER_TASK_KEY, "4")
+    core, large = converting_core(shared, RawFeeds(*[tables[t] for t in (BROWSER, LOCATION, GEO, DEVICE)]))
+    assert [(r["click_id"], r["_rows"]) for r in large.collect()] == [("buyer", 6)]
+    counts = {r["click_id"]: r["count"] for r in core.groupBy("click_id").count().collect()}
+    assert counts["buyer"] == 6 and counts["quick"] == 1 and "crawler" not in counts

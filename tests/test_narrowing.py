@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickmart.functions.narrowing import key_bits, narrowed
 from clickmart.operators.core import converting_core
+from clickmart.plans.maintain import new_core_rows
 from clickmart.schemas import BROWSER, DEVICE, GEO, LOCATION
 from tests.builders import raw, session_views
 
@@ -40,3 +41,17 @@ def test_only_sessions_asked_for_are_joined(spark, shared):
     tables = feeds(spark, {"old": paths, "new": paths})
     core, _ = converting_core(*tables, 1000, sessions=spark.createDataFrame([("new",)], "click_id STRING"))
     assert {r.click_id for r in core.collect()} == {"new"}
+
+
+def test_new_rows_do_not_shuffle_the_history_of_the_side_feeds(spark):
+    browser, location, geo, device = feeds(spark, {"a": ["/x", "/y"], "b": ["/z"]})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = browser.filter("click_id = 'a'")
+        sides = new_core_rows(new, location, geo, device, 1000, lambda browser, location, *_: location)
+        plan = sides._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(event_id" not in plan
+        assert {r.event_id for r in sides.collect()} == {"a-e000", "a-e001"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
